@@ -125,7 +125,7 @@ def anomaly_alerts(silver: DataFrame, z_threshold: float = 3.0, min_history: int
     """
     hourly = (
         silver.where(F.col("facility_metro").isNotNull())
-        .withColumn("report_hour_ts", F.date_trunc("hour", "report_timestamp"))
+        .withColumn("report_hour_ts", F.date_format("report_timestamp", "yyyy-MM-dd HH:00:00").try_cast("timestamp_ntz"))
         .groupBy("facility_id", "report_hour_ts")
         .agg(
             F.avg("server_utilization_pct").alias("utilization"),
