@@ -10,7 +10,7 @@ from gridhouse.operators.capacity import capacity_bronze, file_date
 from gridhouse.operators.pages import BRONZE_ENERGY_COLUMNS, page_rejects, pages_to_bronze
 from gridhouse.settings import DEFAULT_AS_OF
 from gridhouse.sources.schemas import BILLING_CSV_COLUMNS, CAPACITY_CSV_COLUMNS
-from gridhouse.sources.sinks import write_daily_csv
+from gridhouse.sources.sinks import publish, read_published, write_daily_csv
 from gridhouse.sources.tables import read_table
 from gridhouse.sources.workspace import run_dir
 
@@ -36,11 +36,10 @@ def _csv_ingest(
     root: str,
     name: str,
 ) -> str:
-    bronze_path = f"{root}/bronze_{name}"
-    bronze.write.mode("overwrite").parquet(bronze_path)
+    publish(bronze, root, f"bronze_{name}")
     export = rows.select(*business_columns, F.date_format(file_date(F.col("source_file")), "yyyyMMdd").alias("export_day"))
     write_daily_csv(export, f"{root}/csv_{name}", "export_day")
-    return bronze_path
+    return f"bronze_{name}"
 
 
 def capacity_csv_ingest_job(
@@ -53,8 +52,8 @@ def capacity_csv_ingest_job(
     """Capacity export rows to Bronze (with audit columns) plus one re-exported CSV folder per day."""
     rows = files_in_window(read_table(spark, source_dir, "capacity_reports"), as_of, days_back)
     root = output_root or run_dir(spark, "capacity_csv_ingest")
-    path = _csv_ingest(spark, rows, capacity_bronze(rows, as_of), CAPACITY_CSV_COLUMNS, root, "capacity")
-    return spark.read.parquet(path).select(*CAPACITY_BRONZE_COLUMNS)
+    name = _csv_ingest(spark, rows, capacity_bronze(rows, as_of), CAPACITY_CSV_COLUMNS, root, "capacity")
+    return read_published(spark, root, name).select(*CAPACITY_BRONZE_COLUMNS)
 
 
 def billing_csv_ingest_job(
@@ -67,8 +66,8 @@ def billing_csv_ingest_job(
     """Billing export rows to Bronze (with audit columns) plus one re-exported CSV folder per day."""
     rows = files_in_window(read_table(spark, source_dir, "billing_exports"), as_of, days_back)
     root = output_root or run_dir(spark, "billing_csv_ingest")
-    path = _csv_ingest(spark, rows, billing_bronze(rows, as_of), BILLING_CSV_COLUMNS, root, "billing")
-    return spark.read.parquet(path).select(*BILLING_BRONZE_COLUMNS)
+    name = _csv_ingest(spark, rows, billing_bronze(rows, as_of), BILLING_CSV_COLUMNS, root, "billing")
+    return read_published(spark, root, name).select(*BILLING_BRONZE_COLUMNS)
 
 
 def read_daily_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -99,6 +98,6 @@ def bronze_energy_ingest_job(
     sites = read_table(spark, source_dir, "sites")
     root = output_root or run_dir(spark, "bronze_energy_ingest")
     bronze = pages_to_bronze(pages, sites, as_of, days_back)
-    bronze.write.mode("overwrite").parquet(f"{root}/bronze_energy")
-    page_rejects(pages).write.mode("overwrite").parquet(f"{root}/bronze_energy_rejects")
-    return spark.read.parquet(f"{root}/bronze_energy").select(*BRONZE_ENERGY_COLUMNS)
+    publish(bronze, root, "bronze_energy")
+    publish(page_rejects(pages), root, "bronze_energy_rejects")
+    return read_published(spark, root, "bronze_energy").select(*BRONZE_ENERGY_COLUMNS)

@@ -8,6 +8,7 @@ from gridhouse.operators import profile, quality
 from gridhouse.operators.billing import revenue_daily
 from gridhouse.operators.dimension import unknown_facilities
 from gridhouse.settings import DEFAULT_AS_OF
+from gridhouse.sources.sinks import publish, read_published
 from gridhouse.sources.tables import read_table
 from gridhouse.sources.workspace import run_dir
 
@@ -20,9 +21,9 @@ def energy_quality_suite_job(
         read_table(spark, source_dir, "grid_readings"), read_table(spark, source_dir, "sites"), as_of
     )
     root = output_root or run_dir(spark, "energy_quality_suite")
-    result.details.orderBy("check_name", "item").write.mode("overwrite").parquet(f"{root}/details")
-    result.report.write.mode("overwrite").parquet(f"{root}/report")
-    return spark.read.parquet(f"{root}/report").select(*quality.SUITE_COLUMNS)
+    publish(result.details.orderBy("check_name", "item"), root, "quality_details")
+    publish(result.report, root, "quality_report")
+    return read_published(spark, root, "quality_report").select(*quality.SUITE_COLUMNS)
 
 
 def capacity_quality_suite_job(
@@ -33,9 +34,9 @@ def capacity_quality_suite_job(
         read_table(spark, source_dir, "capacity_reports"), read_table(spark, source_dir, "sites")
     )
     root = output_root or run_dir(spark, "capacity_quality_suite")
-    result.details.orderBy("check_name", "item").write.mode("overwrite").parquet(f"{root}/details")
-    result.report.write.mode("overwrite").parquet(f"{root}/report")
-    return spark.read.parquet(f"{root}/report").select(*quality.SUITE_COLUMNS)
+    publish(result.details.orderBy("check_name", "item"), root, "quality_details")
+    publish(result.report, root, "quality_report")
+    return read_published(spark, root, "quality_report").select(*quality.SUITE_COLUMNS)
 
 
 def quarantine_split_job(

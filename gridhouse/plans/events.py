@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridhouse.operators import events as ev
 from gridhouse.operators.ranking import drain_batches
 from gridhouse.settings import DEFAULT_AS_OF, TICKET_SOURCE
-from gridhouse.sources.sinks import publish, read_published
+from gridhouse.sources.sinks import latest_version, publish, read_published
 from gridhouse.sources.tables import read_table
 from gridhouse.sources.workspace import run_dir
 from gridhouse.streaming import ingest as streams
@@ -78,13 +78,11 @@ def upsert_ticket_state(root: str, admitted_batch: DataFrame) -> DataFrame:
     nothing; the merge itself is order-free (newest by time, then request id).
     """
     spark = admitted_batch.sparkSession
-    try:
+    if latest_version(spark, root, "ticket_state") is None:
+        state, seen = None, None
+    else:
         state = read_published(spark, root, "ticket_state")
         seen = read_published(spark, root, "ticket_state_requests")
-    except Exception as exc:
-        if "has not been published" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
-            raise
-        state, seen = None, None
     fresh = admitted_batch if seen is None else admitted_batch.join(seen, "request_id", "left_anti")
     fresh = fresh.where((F.col("outcome") == "accepted") & (F.col("event_type") == "ticket_updated"))
     merged = ev.merge_ticket_state(state, ev.ticket_state_parts(fresh))
@@ -114,10 +112,10 @@ def rfi_poll_to_queue_job(
     rows, rejects = ev.rfi_elements(read_table(spark, source_dir, "rfi_pages"))
     recent = ev.rfi_updates_in_lookback(rows, lookback_hours)
     root = _root(spark, "rfi_poll_to_queue", output_root)
-    recent.write.mode("overwrite").parquet(f"{root}/rfi_events")
-    queued = spark.read.parquet(f"{root}/rfi_events")
+    publish(recent, root, "rfi_events")
+    queued = read_published(spark, root, "rfi_events")
     append_new_keys(ev.rfi_queue_messages(queued, as_of), f"{root}/queue", ["page_id", "position"])
-    rejects.write.mode("overwrite").parquet(f"{root}/rfi_rejects")
+    publish(rejects, root, "rfi_rejects")
     return queued.select(*ev.RFI_COLUMNS)
 
 

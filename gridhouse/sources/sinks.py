@@ -6,6 +6,7 @@ never a half-written folder. Partial refreshes replace only the touched
 partitions (dynamic partition overwrite).
 """
 
+import json
 import uuid
 from datetime import datetime
 
@@ -13,11 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
+def publish(
+    df: DataFrame,
+    root: str,
+    name: str,
+    partition_by: list[str] | None = None,
+    meta: dict | None = None,
+) -> str:
     """Write ``df`` as a new version of table ``name`` and record it in its log.
 
-    Returns the folder of the new version. Older versions stay for readers
-    that are still scanning them; retention is left to the storage policy.
+    ``meta`` (for example a high-water mark) is stored with the version in the
+    log. Returns the folder of the new version. Older versions stay for
+    readers that are still scanning them; retention is left to the storage policy.
     """
     version = f"{datetime.utcnow():%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     folder = f"{root.rstrip('/')}/{name}/v={version}"
@@ -27,7 +35,7 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
     writer.parquet(folder)
     spark = df.sparkSession
     (
-        spark.createDataFrame([(version, folder)], "version string, path string")
+        spark.createDataFrame([(version, folder, json.dumps(meta or {}))], "version string, path string, meta string")
         .coalesce(1)
         .write.mode("append")
         .json(f"{root.rstrip('/')}/{name}/_publish_log")
@@ -35,13 +43,28 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
     return folder
 
 
+def latest_version(spark: SparkSession, root: str, name: str) -> tuple[str, dict] | None:
+    """(folder, meta) of the newest published version of ``name``, or None if there is none."""
+    try:
+        log = spark.read.schema("version string, path string, meta string").json(
+            f"{root.rstrip('/')}/{name}/_publish_log"
+        )
+        row = log.agg(F.max_by(F.struct("path", "meta"), "version").alias("v")).collect()[0]["v"]
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+    if row is None:
+        return None
+    return row["path"], json.loads(row["meta"] or "{}")
+
+
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The latest published version of table ``name``."""
-    log = spark.read.schema("version string, path string").json(f"{root.rstrip('/')}/{name}/_publish_log")
-    latest = log.agg(F.max_by("path", "version").alias("path")).collect()[0]["path"]
+    latest = latest_version(spark, root, name)
     if latest is None:
         raise FileNotFoundError(f"table {name} has not been published under {root}")
-    return spark.read.parquet(latest)
+    return spark.read.parquet(latest[0])
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
