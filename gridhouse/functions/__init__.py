@@ -8,7 +8,7 @@ from gridhouse.functions.parsing import (
     number_from_text,
     report_ts,
 )
-from gridhouse.functions.numeric import round_half_even, safe_ratio
+from gridhouse.functions.numeric import exact_mean, exact_sum, round_half_even, safe_ratio
 from gridhouse.functions.hashing import hmac_sha256_hex, row_fingerprint
 
 __all__ = [
@@ -18,6 +18,8 @@ __all__ = [
     "ntz_literal",
     "number_from_text",
     "report_ts",
+    "exact_mean",
+    "exact_sum",
     "round_half_even",
     "safe_ratio",
     "hmac_sha256_hex",

@@ -16,3 +16,20 @@ def safe_ratio(numerator, denominator) -> Column:
     n = F.col(numerator) if isinstance(numerator, str) else numerator
     d = F.col(denominator) if isinstance(denominator, str) else denominator
     return F.try_divide(n.cast("double"), d.cast("double"))
+
+
+# Inputs carry at most a few decimals, so a DECIMAL(38, 6) sum is exact and its
+# value does not depend on summation order (unlike a DOUBLE sum across partitions).
+EXACT_DECIMAL = "decimal(38,6)"
+
+
+def exact_sum(c) -> Column:
+    """Order-independent sum of a numeric column (exact DECIMAL sum, returned as DOUBLE)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.sum(c.cast(EXACT_DECIMAL)).cast("double")
+
+
+def exact_mean(c) -> Column:
+    """Order-independent mean: the exact sum divided by the count of non-null values."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.try_divide(exact_sum(c), F.count(c).cast("double"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridhouse.functions import hour_period_ts, number_from_text, round_half_even, safe_ratio
+from gridhouse.functions.numeric import EXACT_DECIMAL
 from gridhouse.operators.dimension import bounded_broadcast, facility_lookup
 from gridhouse.settings import DEMAND_TIER_HIGH, DEMAND_TIER_LOW, PEAK_HOUR_FIRST, PEAK_HOUR_LAST
 
@@ -57,7 +58,7 @@ def latest_per_key(readings: DataFrame, sites: DataFrame, tie_cols: tuple[str, .
     keyed = readings.groupBy(*_KEY).agg(
         winner,
         F.count(F.lit(1)).alias("_arrivals"),
-        F.sum("energy_demand_mwh").alias("_value_sum"),
+        F.sum(F.col("energy_demand_mwh").cast(EXACT_DECIMAL)).alias("_value_sum"),
         F.count("energy_demand_mwh").alias("_value_count"),
     )
     keyed = keyed.select(*_KEY, *[F.col(f"_w.{c}").alias(c) for c in payload], "_arrivals", "_value_sum", "_value_count")
@@ -104,7 +105,7 @@ def silver_energy(bronze: DataFrame, sites: DataFrame, tie_cols: tuple[str, ...]
     keyed = latest_per_key(demand_readings(bronze, tie_cols), sites, tie_cols)
     keyed = keyed.withColumn("measurement_date", F.to_date("measurement_timestamp"))
     day = Window.partitionBy("facility_id", "measurement_date")
-    mean = safe_ratio(F.sum("_value_sum").over(day), F.sum("_value_count").over(day))
+    mean = safe_ratio(F.sum("_value_sum").over(day).cast("double"), F.sum("_value_count").over(day))
     value = F.col("energy_demand_mwh")
     deviation = F.when(mean != 0, round_half_even(safe_ratio(value - mean, mean) * 100.0, 2))
     kept = keyed.withColumn("demand_vs_daily_avg", deviation).where("_keep")

@@ -8,7 +8,7 @@ partitions (dynamic partition overwrite).
 
 import json
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def publish(
     log. Returns the folder of the new version. Older versions stay for
     readers that are still scanning them; retention is left to the storage policy.
     """
-    version = f"{datetime.utcnow():%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    version = f"{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     folder = f"{root.rstrip('/')}/{name}/v={version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
