@@ -105,8 +105,10 @@ def silver_energy(bronze: DataFrame, sites: DataFrame, tie_cols: tuple[str, ...]
     keyed = latest_per_key(demand_readings(bronze, tie_cols), sites, tie_cols)
     keyed = keyed.withColumn("measurement_date", F.to_date("measurement_timestamp"))
     day = Window.partitionBy("facility_id", "measurement_date")
-    mean = safe_ratio(F.sum("_value_sum").over(day).cast("double"), F.sum("_value_count").over(day))
-    value = F.col("energy_demand_mwh")
+    keyed = keyed.withColumn(
+        "_day_mean", safe_ratio(F.sum("_value_sum").over(day).cast("double"), F.sum("_value_count").over(day))
+    )
+    value, mean = F.col("energy_demand_mwh"), F.col("_day_mean")
     deviation = F.when(mean != 0, round_half_even(safe_ratio(value - mean, mean) * 100.0, 2))
     kept = keyed.withColumn("demand_vs_daily_avg", deviation).where("_keep")
     cal = calendar_features(F.col("measurement_timestamp"))
