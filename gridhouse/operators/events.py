@@ -218,8 +218,8 @@ def rfi_queue_messages(rows: DataFrame, as_of: datetime) -> DataFrame:
     return rows.select("page_id", "position", body.alias("body"))
 
 
-def rfi_state(rows: DataFrame) -> DataFrame:
-    """Current state per (project, RFI): the newest element, poll count and last poll time."""
+def rfi_state_parts(rows: DataFrame) -> DataFrame:
+    """Per (project, RFI): the newest element (mergeable), element count and last poll time."""
     ts = iso_instant_utc("updated_at")
     newest = F.max(
         F.struct(
@@ -230,18 +230,37 @@ def rfi_state(rows: DataFrame) -> DataFrame:
     return (
         rows.where(F.col("rfi_id") != "")
         .groupBy("project_id", "rfi_id")
-        .agg(newest.alias("_c"), F.count(F.lit(1)).alias("polls"), F.max("polled_at").alias("last_polled"))
-        .select(
-            "project_id", "rfi_id",
-            F.col("_c.status").alias("status"),
-            F.col("_c.subject").alias("subject"),
-            F.col("_c.created_by").alias("created_by"),
-            F.col("_c.updated_at").alias("updated_at"),
-            "polls", "last_polled",
-        )
+        .agg(newest.alias("_current"), F.count(F.lit(1)).alias("polls"), F.max("polled_at").alias("last_polled"))
+    )
+
+
+def merge_rfi_state(state: DataFrame | None, parts: DataFrame) -> DataFrame:
+    """Fold new per-RFI parts into the state; max, sum and max make the fold order-free."""
+    combined = parts if state is None else state.unionByName(parts)
+    return combined.groupBy("project_id", "rfi_id").agg(
+        F.max("_current").alias("_current"),
+        F.sum("polls").alias("polls"),
+        F.max("last_polled").alias("last_polled"),
     )
 
 
+def rfi_state_view(state: DataFrame) -> DataFrame:
+    return state.select(
+        "project_id", "rfi_id",
+        F.col("_current.status").alias("status"),
+        F.col("_current.subject").alias("subject"),
+        F.col("_current.created_by").alias("created_by"),
+        F.col("_current.updated_at").alias("updated_at"),
+        F.col("polls").cast("bigint").alias("polls"),
+        "last_polled",
+    )
+
+
+def rfi_state(rows: DataFrame) -> DataFrame:
+    """Current state per (project, RFI): the newest element, poll count and last poll time."""
+    return rfi_state_view(rfi_state_parts(rows))
+
+
 def queue_events(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(stored rows: message_id, source, event_type, payload; rejected messages)."""
     doc = J.parse(F.col("body"))

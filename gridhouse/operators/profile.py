@@ -53,21 +53,32 @@ def ingest_profile_approx(readings: DataFrame, reports: DataFrame, rsd: float =
 def exact_small_counts(profile: DataFrame, readings: DataFrame, reports: DataFrame, exact_below: int = 1000) -> DataFrame:
     """Replace sketch estimates under ``exact_below`` by exact distinct counts.
 
-    The estimates are one row per table; a column whose estimate is small has
-    few values, so its exact count is a cheap map-side-combined distinct.
+    The estimates are one row per table; columns whose estimate is small have
+    few values, so their exact counts come from one map-side-combined
+    distinct over (table, column, value) in a single extra job.
     """
     est = {r["table_name"]: r for r in profile.select("table_name", "distinct_regions", "distinct_facilities").collect()}
-    exact = {}
-    for table, df, col, field in [
-        ("grid_readings", readings, "eia_region", "distinct_regions"),
-        ("grid_readings", readings, "facility_id", "distinct_facilities"),
-        ("capacity_reports", reports, "facility_id", "distinct_facilities"),
-    ]:
-        value = est.get(table, {})[field] if table in est else None
-        if value is not None and value < exact_below:
-            exact[(table, field)] = df.where(F.col(col).isNotNull()).select(col).distinct().count()
+    wanted = [
+        (table, df, col, field)
+        for table, df, col, field in [
+            ("grid_readings", readings, "eia_region", "distinct_regions"),
+            ("grid_readings", readings, "facility_id", "distinct_facilities"),
+            ("capacity_reports", reports, "facility_id", "distinct_facilities"),
+        ]
+        if table in est and est[table][field] is not None and est[table][field] < exact_below
+    ]
+    if not wanted:
+        return profile
+    values = None
+    for table, df, col, field in wanted:
+        part = df.where(F.col(col).isNotNull()).select(
+            F.lit(table).alias("t"), F.lit(field).alias("f"), F.col(col).alias("v")
+        )
+        values = part if values is None else values.unionByName(part)
+    exact = {(r["t"], r["f"]): r["n"] for r in values.distinct().groupBy("t", "f").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = profile
-    for (table, field), n in exact.items():
+    for table, _, _, field in wanted:
+        n = exact.get((table, field), 0)
         out = out.withColumn(
             field, F.when(F.col("table_name") == table, F.lit(n).cast("bigint")).otherwise(F.col(field))
         )

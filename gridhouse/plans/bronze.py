@@ -70,8 +70,13 @@ def billing_csv_ingest_job(
     return read_published(spark, root, name).select(*BILLING_BRONZE_COLUMNS)
 
 
+# Marker the CSV parser substitutes for an unquoted empty field; it never equals real text,
+# so unquoted empty fields read as NULL while a quoted "" reads as empty text.
+_CSV_NULL_MARKER = "\u0000gridhouse-null\u0000"
+
+
 def read_daily_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back a daily CSV export written by ``write_daily_csv``."""
+    """Read back a daily CSV export written by ``write_daily_csv`` (NULL and '' stay distinct)."""
     return (
         spark.read.schema(schema)
         .option("header", "true")
@@ -80,7 +85,7 @@ def read_daily_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", "")
+        .option("nullValue", _CSV_NULL_MARKER)
         .option("emptyValue", "")
         .csv(path)
     )

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridhouse.operators import events as ev
@@ -39,8 +39,8 @@ def ticket_webhook_ingest_job(
     return streams.ticket_webhook_stream(spark, landed_table(source_dir, "ticket_requests"), secret, root, as_of)
 
 
-def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> None:
-    """Append the rows of ``df`` whose keys the table at ``path`` does not hold yet."""
+def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> int:
+    """Append the rows of ``df`` whose keys the table at ``path`` does not hold yet; returns their count."""
     spark = df.sparkSession
     try:
         existing = spark.read.parquet(path).select(*keys)
@@ -49,7 +49,10 @@ def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> None:
             raise
         existing = None
     fresh = df if existing is None else df.join(existing, keys, "left_anti")
-    fresh.write.mode("append").parquet(path)
+    fresh = fresh.withColumn("_appended", F.lit(True))
+    observed = Observation("appended")
+    fresh.observe(observed, F.count(F.lit(1)).alias("rows")).drop("_appended").write.mode("append").parquet(path)
+    return int(observed.get["rows"])
 
 
 def ticket_outbox_job(
@@ -114,17 +117,39 @@ def rfi_poll_to_queue_job(
     root = _root(spark, "rfi_poll_to_queue", output_root)
     publish(recent, root, "rfi_events")
     queued = read_published(spark, root, "rfi_events")
-    append_new_keys(ev.rfi_queue_messages(queued, as_of), f"{root}/queue", ["page_id", "position"])
+    queued_count = append_new_keys(ev.rfi_queue_messages(queued, as_of), f"{root}/queue", ["page_id", "position"])
     publish(rejects, root, "rfi_rejects")
+    publish(
+        spark.createDataFrame([(as_of, queued_count)], "as_of timestamp_ntz, messages_queued bigint"),
+        root, "rfi_poll_report",
+    )
     return queued.select(*ev.RFI_COLUMNS)
 
 
+def upsert_rfi_state(root: str, rows: DataFrame) -> DataFrame:
+    """Merge normalized RFI elements into the RFI state under ``root``.
+
+    Elements already merged (by page_id and position) are skipped, so feeding
+    the same pages twice changes nothing.
+    """
+    spark = rows.sparkSession
+    if latest_version(spark, root, "rfi_state") is None:
+        state, seen = None, None
+    else:
+        state = read_published(spark, root, "rfi_state")
+        seen = read_published(spark, root, "rfi_state_elements")
+    fresh = rows if seen is None else rows.join(seen, ["page_id", "position"], "left_anti")
+    keys = fresh.select("page_id", "position")
+    publish(keys if seen is None else seen.unionByName(keys), root, "rfi_state_elements")
+    publish(ev.merge_rfi_state(state, ev.rfi_state_parts(fresh)), root, "rfi_state")
+    return read_published(spark, root, "rfi_state")
+
+
 def rfi_latest_state_job(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
-    """Current state per project and RFI from every polled page, written as the RFI state table."""
+    """Current state per project and RFI from every polled page, merged into the RFI state table."""
     rows, _ = ev.rfi_elements(read_table(spark, source_dir, "rfi_pages"))
     root = _root(spark, "rfi_latest_state", output_root)
-    publish(ev.rfi_state(rows), root, "rfi_state")
-    return read_published(spark, root, "rfi_state")
+    return ev.rfi_state_view(upsert_rfi_state(root, rows))
 
 
 def queue_drain_to_bronze_job(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:

@@ -81,10 +81,12 @@ def write_daily_csv(df: DataFrame, path: str, day_col: str) -> None:
     """One headed CSV folder per day; a rerun replaces only the days it holds.
 
     Fields holding commas, quotes or line breaks are quoted, quotes are doubled,
-    and values keep their outer spaces.
+    and values keep their outer spaces. Rows are rebalanced by day: a normal
+    day becomes one file, and adaptive execution splits an oversized day into
+    several files instead of one huge task.
     """
     (
-        df.repartition(day_col)
+        df.hint("rebalance", day_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", "true")

@@ -157,3 +157,20 @@ def test_rfi_lookback_is_strict_and_offset_aware(spark, lookback, expected):
     state = {r["rfi_id"]: r for r in ev.rfi_state(rows).collect()}
     assert set(state) == {"RFI-1", "RFI-2", "RFI-3"}
     assert state["RFI-1"]["updated_at"] == datetime(2026, 5, 1, 9, 30)
+
+
+def test_rfi_state_merge_is_replay_safe(spark, out_dir):
+    from gridhouse.plans.events import upsert_rfi_state
+
+    body = json.dumps([
+        {"id": "RFI-1", "project_id": "P-1", "status": "open", "updated_at": "2026-05-01T04:30:00Z"},
+        {"id": "RFI-1", "project_id": "P-1", "status": "closed", "updated_at": "2026-05-02T04:30:00Z"},
+    ])
+    pages = spark.createDataFrame(
+        [(1, "C-1", "P-1", datetime(2026, 5, 3), body)],
+        "page_id bigint, company_id string, project_id string, polled_at timestamp_ntz, body string",
+    )
+    rows, _ = ev.rfi_elements(pages)
+    upsert_rfi_state(out_dir, rows)
+    state = ev.rfi_state_view(upsert_rfi_state(out_dir, rows)).collect()
+    assert len(state) == 1 and state[0]["polls"] == 2 and state[0]["status"] == "closed"
