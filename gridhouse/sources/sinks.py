@@ -68,9 +68,15 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
+    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite).
+
+    Rows are rebalanced by the partition columns first, so each partition is
+    written as one file (or a few, when adaptive execution splits a big one)
+    rather than one small file per task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
