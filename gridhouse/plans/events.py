@@ -10,7 +10,7 @@ from gridhouse.operators.ranking import drain_batches
 from gridhouse.settings import DEFAULT_AS_OF, TICKET_SOURCE
 from gridhouse.sources.sinks import latest_version, publish, read_published
 from gridhouse.sources.tables import read_table
-from gridhouse.sources.workspace import run_dir
+from gridhouse.sources.workspace import path_exists, run_dir
 from gridhouse.streaming import ingest as streams
 from gridhouse.streaming.runner import landed_table
 
@@ -42,12 +42,13 @@ def ticket_webhook_ingest_job(
 def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> int:
     """Append the rows of ``df`` whose keys the table at ``path`` does not hold yet; returns their count."""
     spark = df.sparkSession
-    try:
-        existing = spark.read.parquet(path).select(*keys)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        existing = None
+    existing = None
+    if path_exists(spark, path) is not False:
+        try:
+            existing = spark.read.parquet(path).select(*keys)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
     fresh = df if existing is None else df.join(existing, keys, "left_anti")
     fresh = fresh.withColumn("_appended", F.lit(True))
     observed = Observation("appended")

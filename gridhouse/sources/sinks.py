@@ -13,6 +13,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridhouse.sources.workspace import path_exists
+
 
 def publish(
     df: DataFrame,
@@ -45,10 +47,11 @@ def publish(
 
 def latest_version(spark: SparkSession, root: str, name: str) -> tuple[str, dict] | None:
     """(folder, meta) of the newest published version of ``name``, or None if there is none."""
+    log_path = f"{root.rstrip('/')}/{name}/_publish_log"
+    if path_exists(spark, log_path) is False:
+        return None
     try:
-        log = spark.read.schema("version string, path string, meta string").json(
-            f"{root.rstrip('/')}/{name}/_publish_log"
-        )
+        log = spark.read.schema("version string, path string, meta string").json(log_path)
         row = log.agg(F.max_by(F.struct("path", "meta"), "version").alias("v")).collect()[0]["v"]
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):

@@ -31,3 +31,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/gridhouse/{job}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether ``path`` exists, asked through the Hadoop FileSystem API; None when that API is unavailable."""
+    try:
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return bool(jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path))
+    except Exception:
+        return None
