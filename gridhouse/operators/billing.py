@@ -5,10 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridhouse.functions import iso_date
+from gridhouse.functions import exact_sum, iso_date, round_half_even, safe_ratio
 from gridhouse.operators.capacity import csv_bronze
+from gridhouse.settings import KWH_PER_MWH, USD_PER_KWH
 from gridhouse.sources.schemas import BILLING_CSV_COLUMNS
 
+FACILITY_MARGIN_COLUMNS = [
+    "facility_id", "date", "revenue_usd", "energy_mwh", "energy_cost_usd", "margin_usd", "margin_pct",
+]
+
 
 def billing_bronze(exports: DataFrame, as_of: datetime) -> DataFrame:
     return csv_bronze(exports, BILLING_CSV_COLUMNS, as_of)
@@ -35,3 +40,31 @@ def revenue_daily(exports: DataFrame) -> DataFrame:
         "customers",
         "line_count",
     )
+
+
+def facility_margin(exports: DataFrame, kpis: DataFrame, sites: DataFrame) -> DataFrame:
+    """Daily billed revenue against estimated energy cost per known facility.
+
+    Revenue is the day's billed revenue over all contract types (repeated
+    export rows once); energy cost prices the day's total grid demand booked
+    to the facility with the flat energy rate. Both sides are keyed
+    aggregates joined on (facility, day); a side without data stays NULL, and
+    margin and margin % need both. Facilities outside the dimension are left out.
+    """
+    revenue = (
+        revenue_daily(exports)
+        .groupBy("facility_id", F.col("billing_date").alias("date"))
+        .agg(exact_sum("revenue_usd").alias("revenue_usd"))
+    )
+    energy = kpis.select("facility_id", F.col("measurement_date").alias("date"), F.col("total_energy_mwh").alias("energy_mwh"))
+    joined = revenue.join(energy, ["facility_id", "date"], "full_outer").join(
+        sites.select("facility_id"), "facility_id", "left_semi"
+    )
+    cost = round_half_even(F.col("energy_mwh") * KWH_PER_MWH * USD_PER_KWH, 2)
+    margin = round_half_even(F.col("revenue_usd") - F.col("energy_cost_usd"), 2)
+    return (
+        joined.withColumn("energy_cost_usd", cost)
+        .withColumn("margin_usd", margin)
+        .withColumn("margin_pct", round_half_even(safe_ratio(F.col("margin_usd") * 100.0, F.col("revenue_usd")), 2))
+        .select(*FACILITY_MARGIN_COLUMNS)
+    )

@@ -148,8 +148,15 @@ def first_n_per_region(bronze: DataFrame, n: int = 500) -> DataFrame:
     """The earliest ``n`` demand readings per requested region, by period then ingest_seq.
 
     Spark plans the ``rank <= n`` filter as a per-partition group limit, so
-    each task keeps at most n rows per region before the final ranking.
+    each task keeps at most n rows per region before the shuffle and a hot
+    region never reaches one task whole. That limit applies up to the
+    session's ``spark.sql.optimizer.windowGroupLimitThreshold``, which is
+    raised to ``n`` when it is lower.
     """
+    spark = bronze.sparkSession
+    threshold = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if n > threshold:
+        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(n))
     readings = bronze.where(F.col("eia_type") == "D").select(
         "eia_region", "ingest_seq", "eia_period", "eia_value", hour_period_ts("eia_period").alias("_ts")
     ).where(F.col("_ts").isNotNull())

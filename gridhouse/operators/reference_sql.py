@@ -347,3 +347,23 @@ SELECT CAST(rank AS INTEGER) AS rank, message_id, source, event_type, payload FR
   SELECT row_number() OVER (ORDER BY message_id) AS rank, message_id, source, event_type, body AS payload FROM f
 ) WHERE rank <= 50
 """
+
+FACILITY_MARGIN_DAILY = f"""
+WITH b AS ({BILLING_REVENUE_DAILY}), rev AS (
+  SELECT facility_id, billing_date AS date, {_xsum('revenue_usd')} AS revenue_usd FROM b GROUP BY 1, 2
+), k AS ({FACILITY_ENERGY_KPIS}), e AS (
+  SELECT facility_id, measurement_date AS date, total_energy_mwh AS energy_mwh FROM k
+), j AS (
+  SELECT coalesce(rev.facility_id, e.facility_id) AS facility_id, coalesce(rev.date, e.date) AS date,
+         rev.revenue_usd, e.energy_mwh
+  FROM rev FULL OUTER JOIN e ON rev.facility_id = e.facility_id AND rev.date = e.date
+), c AS (
+  SELECT *, {_r('energy_mwh * 1000.0 * 0.08', 2)} AS energy_cost_usd FROM j
+  WHERE facility_id IN (SELECT facility_id FROM sites)
+), m AS (
+  SELECT *, {_r('revenue_usd - energy_cost_usd', 2)} AS margin_usd FROM c
+)
+SELECT facility_id, date, revenue_usd, energy_mwh, energy_cost_usd, margin_usd,
+       {_r('margin_usd * 100.0 / nullif(revenue_usd, 0)', 2)} AS margin_pct
+FROM m
+"""

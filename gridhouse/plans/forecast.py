@@ -45,6 +45,11 @@ def _signals() -> dict[str, Column]:
 SHRINKS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Checkpoint the predictions (reliable, in the session's checkpoint folder) so the cache can go."""
+    return df.checkpoint(eager=True)
+
+
 def _first_of_last_dates(df: DataFrame, last_n: int):
     """The earliest of the last ``last_n`` distinct dates."""
     dates = df.select("date").distinct().orderBy(F.col("date").desc()).limit(last_n)
@@ -124,6 +129,8 @@ def train_and_predict(
     model = None if shrink == 0.0 or train.isEmpty() else _pipeline().fit(train)
     predicted = _with_residual(model, test).withColumn(PREDICTION, _prediction(shrink))
     out = predicted.select("facility_id", "date", F.col(LABEL).alias("actual"), F.col(PREDICTION).cast("double"))
+    out = _materialized(out)
+    rows.unpersist()
     info = {
         "model": "persistence" if model is None else "huber_linear_residual",
         "shrink": shrink,
