@@ -56,7 +56,5 @@ def is_truthy(v: Column) -> Column:
         | ((kind == "STRING") & (as_text == ""))
         | ((kind != "STRING") & (as_number == 0))
         | ((kind == "BOOLEAN") & (as_text == "false"))
-        | (kind == "OBJECT<>")
-        | (kind == "ARRAY<VOID>")
     )
     return ~F.coalesce(falsy, F.lit(False))
