@@ -228,3 +228,69 @@ def test_rfi_state_matches_python(spark, data_root, out_dir):
         want = {k: (*v[1], v[2], v[3]) for k, v in state.items()}
         got = {(r[0], r[1]): tuple(r)[2:] for r in rfi_latest_state_job(spark, folder, output_root=f"{out_dir}/{i}").collect()}
         assert got == want, folder
+
+
+def test_outbox_envelopes_match_python(spark, data_root, out_dir):
+    from gridhouse.plans.events import ticket_outbox_job
+
+    folder = f"{data_root}/sf0.01"
+    got = {r["request_id"]: r for r in ticket_outbox_job(spark, folder, output_root=out_dir).collect()}
+    keys = ["source", "event_type", "ticket_id", "subject", "status", "priority", "requester_email",
+            "agent_email", "group_name", "created_at", "updated_at", "raw_payload"]
+    accepted = {r["request_id"]: _expected_ticket(r) for r in _rows(folder, "ticket_requests")}
+    accepted = {k: v for k, v in accepted.items() if v[0] == "accepted"}
+    assert set(got) == set(accepted)
+    assert len({r["id"] for r in got.values()}) == len(got)
+    for rid, t in accepted.items():
+        env = got[rid]
+        data = json.loads(env["data"])
+        assert data == {**dict(zip(keys, t[1:])), "ingested_at": "2026-06-01T00:00:00+00:00"}
+        assert env["subject"] == "tickets/" + t[3]
+        assert (env["eventType"], env["dataVersion"], env["eventTime"]) == (
+            "integration.freshdesk.ticket", "1.0", "2026-06-01T00:00:00+00:00")
+
+
+def test_pages_to_bronze_matches_python(spark, data_root):
+    from gridhouse.operators.pages import pages_to_bronze
+
+    for folder in _folders(data_root):
+        sites = _rows(folder, "sites")
+        grid = {s["grid_code"]: s["facility_id"] for s in sites if s["grid_code"] is not None}
+        want = {}
+        for page in _rows(folder, "grid_pages"):
+            try:
+                doc = json.loads(page["body"])
+            except ValueError:
+                continue
+            data = _get(doc, "response", "data")
+            if not isinstance(data, list):
+                continue
+            for pos, rec in enumerate(data):
+                if not isinstance(rec, dict) or rec.get("type") != "D":
+                    continue
+                fields = [None if rec.get(k) is None else _text(rec.get(k)) for k in
+                          ["period", "respondent", "respondent-name", "type", "type-name", "value", "value-units"]]
+                region = page["region"]
+                at = page["requested_at"]
+                want[(page["page_id"], pos)] = (
+                    *fields, grid.get(region, f"UNKNOWN-{region}"), region, at.strftime("%Y-%m-%dT%H:%M:%S.%f"),
+                    "EIA_API", "electricity/rto/region-data", f"eia_{region}_{at:%Y%m%d_%H%M%S}", fields[5] is not None,
+                )
+        df = pages_to_bronze(read_table(spark, folder, "grid_pages"), read_table(spark, folder, "sites"))
+        got = {(r[0], r[1]): tuple(r)[2:] for r in df.collect()}
+        assert got == want, folder
+
+
+def test_csv_row_hash_is_equal_exactly_for_equal_business_columns(spark, data_root):
+    from datetime import datetime as dt
+
+    from gridhouse.operators.capacity import capacity_bronze
+    from gridhouse.sources.schemas import CAPACITY_CSV_COLUMNS
+    from pyspark.sql import functions as F
+
+    folder = f"{data_root}/odd"
+    bronze = capacity_bronze(read_table(spark, folder, "capacity_reports"), dt(2026, 6, 1))
+    per_hash = bronze.groupBy("_row_hash").agg(F.count_distinct(F.to_json(F.struct(*CAPACITY_CSV_COLUMNS), {"ignoreNullFields": "false"})).alias("n"))
+    assert per_hash.where("n <> 1").count() == 0
+    per_row = bronze.groupBy(F.to_json(F.struct(*CAPACITY_CSV_COLUMNS), {"ignoreNullFields": "false"})).agg(F.count_distinct("_row_hash").alias("n"))
+    assert per_row.where("n <> 1").count() == 0
