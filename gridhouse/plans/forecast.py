@@ -2,7 +2,7 @@
 
 The model predicts the change from persistence (tomorrow equals today):
 ``prediction = total_energy_mwh + shrink * residual_model(features)``, where
-the residual model is a robust (Huber) linear regression on the differences
+the residual model is a least-squares linear regression on the differences
 between the day's total and its other demand signals (the day's level with
 completeness smoothed over recent rows, the 7-row mean, yesterday's total). The shrink factor is chosen by walk-forward
 validation: the model is refit before each of ``folds`` consecutive blocks
@@ -68,9 +68,11 @@ def _prepare(df: DataFrame) -> DataFrame:
 
 def _pipeline() -> Pipeline:
     assembler = VectorAssembler(inputCols=list(SIGNAL_SOURCES), outputCol="_features", handleInvalid="keep")
+    # Least squares solved in one pass over the rows (normal equations of a
+    # handful of signals), so a fit is one Spark job, not one per iteration.
     model = LinearRegression(
         featuresCol="_features", labelCol="_residual", predictionCol="_res_hat",
-        loss="huber", fitIntercept=False, regParam=0.0, maxIter=200,
+        loss="squaredError", solver="normal", fitIntercept=False, regParam=0.0,
     )
     return Pipeline(stages=[assembler, model])
 
@@ -132,7 +134,7 @@ def train_and_predict(
     out = _materialized(out)
     rows.unpersist()
     info = {
-        "model": "persistence" if model is None else "huber_linear_residual",
+        "model": "persistence" if model is None else "linear_residual",
         "shrink": shrink,
         "training_cutoff_date": str(holdout_start),
         "validation_block_starts": [str(d) for d in starts],
