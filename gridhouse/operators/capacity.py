@@ -7,7 +7,7 @@ with map-side combining, so repeated exports collapse before the shuffle.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridhouse.functions import number_from_text, report_ts, round_half_even, row_fingerprint, safe_ratio
@@ -120,8 +120,9 @@ def anomaly_alerts(silver: DataFrame, z_threshold: float = 3.0, min_history: int
     Each facility's own mean and standard deviation per metric set its normal
     band; an hour (mean over its rack types) whose value lies more than
     ``z_threshold`` deviations away is an alert. Facilities with fewer than
-    ``min_history`` hours are not judged. Baselines come from a keyed
-    aggregation (map-side combined), joined back to the hourly rows.
+    ``min_history`` hours are not judged. Raw rows are first reduced to one
+    row per facility-hour (map-side combined), so the per-facility window
+    that computes the baseline holds at most one row per hour of history.
     """
     hourly = (
         silver.where(F.col("facility_metro").isNotNull())
@@ -134,12 +135,14 @@ def anomaly_alerts(silver: DataFrame, z_threshold: float = 3.0, min_history: int
         )
     )
     metrics = ["utilization", "temperature", "pue"]
-    stats = hourly.groupBy("facility_id").agg(
-        F.count(F.lit(1)).alias("_hours"),
-        *[F.avg(m).alias(f"_{m}_mean") for m in metrics],
-        *[F.stddev_samp(m).alias(f"_{m}_std") for m in metrics],
+    facility = Window.partitionBy("facility_id")
+    joined = hourly.withColumns(
+        {
+            "_hours": F.count(F.lit(1)).over(facility),
+            **{f"_{m}_mean": F.avg(m).over(facility) for m in metrics},
+            **{f"_{m}_std": F.stddev_samp(m).over(facility) for m in metrics},
+        }
     )
-    joined = hourly.join(bounded_broadcast(stats), "facility_id")
     scored = joined.select(
         "facility_id",
         "report_hour_ts",

@@ -8,6 +8,7 @@ from gridhouse.operators import capacity as cap_ops
 from gridhouse.operators import energy as energy_ops
 from gridhouse.operators.capacity import capacity_bronze
 from gridhouse.operators.pages import page_rejects, pages_to_bronze
+from gridhouse.plans.concurrent import run_together
 from gridhouse.plans.layers import build_gold, publish_silver_capacity, publish_silver_energy, table_sizes
 from gridhouse.settings import DEFAULT_AS_OF
 from gridhouse.sources.sinks import publish, read_published
@@ -21,25 +22,28 @@ def energy_capacity_daily_run_job(
     """Run Bronze, Silver and Gold for both feeds with one ``as_of``; report each table's rows.
 
     Every layer is written and the next layer reads what was written, so a
-    lost executor only repeats the stage it was running.
+    lost executor only repeats the stage it was running. The energy and the
+    capacity feed run concurrently up to Silver.
     """
     root = output_root or run_dir(spark, "energy_capacity_daily_run")
     sites = read_table(spark, source_dir, "sites")
     pages = read_table(spark, source_dir, "grid_pages")
     reports = read_table(spark, source_dir, "capacity_reports")
 
-    publish(pages_to_bronze(pages, sites), root, "bronze_energy")
-    publish(page_rejects(pages), root, "bronze_energy_rejects")
-    publish(capacity_bronze(reports, as_of), root, "bronze_capacity")
-    bronze_energy = read_published(spark, root, "bronze_energy")
-    bronze_capacity = read_published(spark, root, "bronze_capacity")
-
-    silver_e = publish_silver_energy(
-        energy_ops.silver_energy(bronze_energy, sites, tie_cols=("page_id", "position")), root, as_of
-    )
-    silver_c = publish_silver_capacity(
-        cap_ops.silver_capacity(bronze_capacity.withColumnRenamed("_source_file", "source_file"), sites), root, as_of
-    )
+    def energy_side():
+        publish(pages_to_bronze(pages, sites), root, "bronze_energy")
+        publish(page_rejects(pages), root, "bronze_energy_rejects")
+        bronze = read_published(spark, root, "bronze_energy")
+        silver = energy_ops.silver_energy(bronze, sites, tie_cols=("page_id", "position"))
+        return bronze, publish_silver_energy(silver, root, as_of)
+
+    def capacity_side():
+        publish(capacity_bronze(reports, as_of), root, "bronze_capacity")
+        bronze = read_published(spark, root, "bronze_capacity")
+        silver = cap_ops.silver_capacity(bronze.withColumnRenamed("_source_file", "source_file"), sites)
+        return bronze, publish_silver_capacity(silver, root, as_of)
+
+    (bronze_energy, silver_e), (bronze_capacity, silver_c) = run_together(energy_side, capacity_side)
     tables = {
         "bronze_energy": bronze_energy,
         "bronze_capacity": bronze_capacity,
