@@ -72,3 +72,37 @@ def test_queue_drain_stream_equals_batch(spark, sf0001, out_dir):
     assert got.exceptAll(stored).count() == 0
     batch_ids = spark.read.parquet(f"{root}/bronze_events").select("batch_id").distinct().count()
     assert batch_ids > 1
+
+
+def _land_in_chunks(df, key, folder, size):
+    ids = sorted(r[0] for r in df.select(key).collect())
+    for i in range(0, len(ids), size):
+        df.where(F.col(key).isin(ids[i:i + size])).coalesce(1).write.parquet(f"{folder}/c{i:06d}")
+
+
+def test_webhook_stream_equals_batch_and_restart_adds_nothing(spark, sf0001, out_dir):
+    secret = "whk-demo-signing-secret-0417"
+    requests = read_table(spark, sf0001, "ticket_requests")
+    landing = f"{out_dir}/calls"
+    _land_in_chunks(requests, "request_id", landing, 15)
+    root = f"{out_dir}/hub"
+    first = ingest.ticket_webhook_stream(spark, f"{landing}/*", secret, root, max_files_per_trigger=2)
+    again = ingest.ticket_webhook_stream(spark, f"{landing}/*", secret, root, max_files_per_trigger=2)
+    expected = ev.admit_tickets(requests, secret).select(*ev.TICKET_INGEST_COLUMNS)
+    assert first.count() == again.count() == requests.count()
+    assert first.exceptAll(expected).count() == 0
+    outbox = spark.read.parquet(f"{root}/ticket_outbox")
+    assert outbox.count() == expected.where("outcome = 'accepted'").count()
+    assert outbox.select("request_id").distinct().count() == outbox.count()
+
+
+def test_push_stream_equals_batch(spark, sf0001, out_dir):
+    pushes = read_table(spark, sf0001, "event_pushes")
+    landing = f"{out_dir}/pushes"
+    _land_in_chunks(pushes, "push_id", landing, 10)
+    root = f"{out_dir}/pushes_out"
+    got = ingest.event_push_stream(spark, f"{landing}/*", root, max_files_per_trigger=2)
+    again = ingest.event_push_stream(spark, f"{landing}/*", root, max_files_per_trigger=2)
+    rows, _ = ev.push_events(pushes)
+    assert got.count() == again.count() == rows.count()
+    assert got.exceptAll(rows).count() == 0
