@@ -4,7 +4,7 @@ import json
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
+
 
 from gridhouse.operators import events as ev
 from gridhouse.operators.ranking import drain_batches, global_rank

@@ -6,7 +6,6 @@ import json
 from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
-import pytest
 
 from gridhouse.operators import events as ev
 from gridhouse.plans.events import WEBHOOK_SECRET
