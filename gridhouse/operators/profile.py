@@ -40,49 +40,15 @@ def ingest_profile(readings: DataFrame, reports: DataFrame) -> DataFrame:
     return _profiles(readings, reports, F.count_distinct)
 
 
-def ingest_profile_approx(readings: DataFrame, reports: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As ``ingest_profile`` but with HyperLogLog++ distinct counts (relative error ``rsd``).
+def ingest_profile_approx(readings: DataFrame, reports: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """As ``ingest_profile`` but with mergeable HLL sketch distinct counts, in one pass.
 
-    Small cardinalities are where a sketch is least useful and most visible,
-    so estimates below ``exact_below`` are replaced by exact counts; see
-    ``ingest_profile_approx_exact_small``.
+    The DataSketches HLL sketch (2^``lg_config_k`` buckets, about 0.8% relative
+    error at 14) keeps small cardinalities as an exact list of hashed
+    coupons, so counts of a few hundred values come out exact, while large
+    ones are estimated from partial sketches merged across tasks.
     """
-    return _profiles(readings, reports, lambda c: F.approx_count_distinct(c, rsd))
-
-
-def exact_small_counts(profile: DataFrame, readings: DataFrame, reports: DataFrame, exact_below: int = 1000) -> DataFrame:
-    """Replace sketch estimates under ``exact_below`` by exact distinct counts.
-
-    The estimates are one row per table; columns whose estimate is small have
-    few values, so their exact counts come from one map-side-combined
-    distinct over (table, column, value) in a single extra job.
-    """
-    est = {r["table_name"]: r for r in profile.select("table_name", "distinct_regions", "distinct_facilities").collect()}
-    wanted = [
-        (table, df, col, field)
-        for table, df, col, field in [
-            ("grid_readings", readings, "eia_region", "distinct_regions"),
-            ("grid_readings", readings, "facility_id", "distinct_facilities"),
-            ("capacity_reports", reports, "facility_id", "distinct_facilities"),
-        ]
-        if table in est and est[table][field] is not None and est[table][field] < exact_below
-    ]
-    if not wanted:
-        return profile
-    values = None
-    for table, df, col, field in wanted:
-        part = df.where(F.col(col).isNotNull()).select(
-            F.lit(table).alias("t"), F.lit(field).alias("f"), F.col(col).alias("v")
-        )
-        values = part if values is None else values.unionByName(part)
-    exact = {(r["t"], r["f"]): r["n"] for r in values.distinct().groupBy("t", "f").agg(F.count(F.lit(1)).alias("n")).collect()}
-    out = profile
-    for table, _, _, field in wanted:
-        n = exact.get((table, field), 0)
-        out = out.withColumn(
-            field, F.when(F.col("table_name") == table, F.lit(n).cast("bigint")).otherwise(F.col(field))
-        )
-    return out
+    return _profiles(readings, reports, lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)))
 
 
 def late_arrivals(reports: DataFrame, billing: DataFrame) -> DataFrame:

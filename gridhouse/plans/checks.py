@@ -67,11 +67,10 @@ def ingest_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_profile_approx_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profile with sketch-based distinct counts; small counts are made exact."""
-    readings = read_table(spark, source_dir, "grid_readings")
-    reports = read_table(spark, source_dir, "capacity_reports")
-    approx = profile.ingest_profile_approx(readings, reports)
-    return profile.exact_small_counts(approx, readings, reports)
+    """Profile with sketch-based distinct counts (one pass over each table)."""
+    return profile.ingest_profile_approx(
+        read_table(spark, source_dir, "grid_readings"), read_table(spark, source_dir, "capacity_reports")
+    )
 
 
 def late_arrivals_report_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -154,3 +154,11 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001):
     a = gold.facility_energy_kpis(energy_ops.silver_energy(bronze.repartition(1), sites)).collect()
     b = gold.facility_energy_kpis(energy_ops.silver_energy(bronze.repartition(7), sites)).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_approximate_profile_is_exact_for_small_counts(spark, sf001):
+    from gridhouse.plans import checks
+
+    exact = {r["table_name"]: r for r in checks.ingest_profile_job(spark, sf001).collect()}
+    approx = {r["table_name"]: r for r in checks.ingest_profile_approx_job(spark, sf001).collect()}
+    assert exact == approx
