@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridhouse.functions import number_from_text, report_ts, round_half_even, row_fingerprint, safe_ratio
+from gridhouse.functions.timefmt import truncate_to_hour
 from gridhouse.operators.dimension import bounded_broadcast, facility_lookup
 from gridhouse.settings import COOLING_ALERT_CELSIUS, CSV_SOURCE_SYSTEM, EFFICIENT_PUE, HIGH_UTILIZATION_PCT
 from gridhouse.sources.schemas import CAPACITY_CSV_COLUMNS
@@ -126,7 +127,7 @@ def anomaly_alerts(silver: DataFrame, z_threshold: float = 3.0, min_history: int
     """
     hourly = (
         silver.where(F.col("facility_metro").isNotNull())
-        .withColumn("report_hour_ts", F.date_format("report_timestamp", "yyyy-MM-dd HH:00:00").try_cast("timestamp_ntz"))
+        .withColumn("report_hour_ts", truncate_to_hour("report_timestamp"))
         .groupBy("facility_id", "report_hour_ts")
         .agg(
             F.avg("server_utilization_pct").alias("utilization"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridhouse.functions import hour_period_ts, number_from_text, round_half_even, safe_ratio
 from gridhouse.functions.numeric import EXACT_DECIMAL
+from gridhouse.functions.timefmt import weekday_name
 from gridhouse.operators.dimension import bounded_broadcast, facility_lookup
 from gridhouse.settings import DEMAND_TIER_HIGH, DEMAND_TIER_LOW, PEAK_HOUR_FIRST, PEAK_HOUR_LAST
 
@@ -89,7 +90,7 @@ def calendar_features(ts: Column) -> dict[str, Column]:
         "measurement_month": F.month(ts),
         "measurement_day": F.dayofmonth(ts),
         "measurement_hour": hour,
-        "day_of_week": F.date_format(ts, "EEEE"),
+        "day_of_week": weekday_name(ts),
         "is_weekend": F.coalesce(F.weekday(ts) >= 5, F.lit(False)),
         "is_peak_hour": F.coalesce(hour.between(PEAK_HOUR_FIRST, PEAK_HOUR_LAST), F.lit(False)),
     }

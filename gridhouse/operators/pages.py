@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.functions import hour_period_ts, ntz_literal
+from gridhouse.functions.timefmt import compact_stamp, iso_micros_text
 from gridhouse.operators.dimension import bounded_broadcast, grid_region_lookup
 from gridhouse.settings import ENERGY_SOURCE_ENDPOINT, ENERGY_SOURCE_SYSTEM
 from gridhouse.sources.schemas import ENERGY_BRONZE_COLUMNS
@@ -71,9 +72,9 @@ def pages_to_bronze(
         *[col for _, col in RECORD_FIELDS],
         F.coalesce(F.col("mapped_facility_id"), F.concat(F.lit("UNKNOWN-"), F.col("region"))).alias("facility_id"),
         F.col("region").alias("eia_region"),
-        F.date_format("requested_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("_ingestion_timestamp"),
+        iso_micros_text("requested_at").alias("_ingestion_timestamp"),
         F.lit(ENERGY_SOURCE_SYSTEM).alias("_source_system"),
         F.lit(ENERGY_SOURCE_ENDPOINT).alias("_source_endpoint"),
-        F.concat(F.lit("eia_"), F.col("region"), F.lit("_"), F.date_format("requested_at", "yyyyMMdd_HHmmss")).alias("_batch_id"),
+        F.concat(F.lit("eia_"), F.col("region"), F.lit("_"), compact_stamp("requested_at")).alias("_batch_id"),
         F.col("eia_value").isNotNull().alias("_is_valid"),
     )

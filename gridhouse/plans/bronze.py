@@ -37,7 +37,7 @@ def _csv_ingest(
     name: str,
 ) -> str:
     publish(bronze, root, f"bronze_{name}")
-    export = rows.select(*business_columns, F.date_format(file_date(F.col("source_file")), "yyyyMMdd").alias("export_day"))
+    export = rows.select(*business_columns, F.regexp_extract("source_file", r"([0-9]{8})", 1).alias("export_day"))
     write_daily_csv(export, f"{root}/csv_{name}", "export_day")
     return f"bronze_{name}"
 
