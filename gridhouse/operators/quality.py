@@ -100,6 +100,10 @@ def _details(grouped: DataFrame, critical: list[str]) -> DataFrame:
     return nulls.unionByName(bad_ids)
 
 
+ENERGY_CRITICAL = ["eia_period", "facility_id", "eia_value"]
+CAPACITY_CRITICAL = ["facility_id", "report_timestamp", "server_utilization_pct"]
+
+
 def energy_quality_suite(
     bronze: DataFrame,
     sites: DataFrame,
@@ -107,9 +111,14 @@ def energy_quality_suite(
     max_age_hours: float = FRESHNESS_MAX_AGE_HOURS,
     value_min: float = ENERGY_VALUE_MIN,
     value_max: float = ENERGY_VALUE_MAX,
+    keep=None,
 ) -> SuiteResult:
-    """The five Bronze energy checks of suite 'energy_bronze_validation'."""
-    critical = ["eia_period", "facility_id", "eia_value"]
+    """The five Bronze energy checks of suite 'energy_bronze_validation'.
+
+    ``keep`` (optional) stores the per-key counts once, so the report and the
+    details read them instead of scanning the table twice.
+    """
+    critical = ENERGY_CRITICAL
     value = number_from_text("eia_value")
     cutoff = ntz_literal(as_of - timedelta(hours=max_age_hours))
     stale = iso_instant_utc("_ingestion_timestamp") < cutoff
@@ -121,6 +130,8 @@ def energy_quality_suite(
         sites.where(F.col("grid_code").isNotNull()),
         {"stale": stale},
     )
+    if keep is not None:
+        grouped = keep(grouped)
     totals = grouped.agg(
         F.sum(sum(F.col(f"_null_{c}") for c in critical)).alias("no_null_critical_columns"),
         F.sum("_range").alias("value_range_eia_value"),
@@ -137,9 +148,10 @@ def capacity_quality_suite(
     sites: DataFrame,
     value_min: float = UTILIZATION_MIN,
     value_max: float = UTILIZATION_MAX,
+    keep=None,
 ) -> SuiteResult:
     """Null, range, duplicate and allowed-facility checks of suite 'capacity_bronze_validation'."""
-    critical = ["facility_id", "report_timestamp", "server_utilization_pct"]
+    critical = CAPACITY_CRITICAL
     util = number_from_text("server_utilization_pct")
     grouped = _keyed_suite(
         reports,
@@ -148,6 +160,8 @@ def capacity_quality_suite(
         (util < value_min) | (util > value_max),
         sites,
     )
+    if keep is not None:
+        grouped = keep(grouped)
     totals = grouped.agg(
         F.sum(sum(F.col(f"_null_{c}") for c in critical)).alias("no_null_critical_columns"),
         F.sum("_range").alias("value_range_server_utilization_pct"),

@@ -37,7 +37,9 @@ def _csv_ingest(
     name: str,
 ) -> str:
     publish(bronze, root, f"bronze_{name}")
-    export = rows.select(*business_columns, F.regexp_extract("source_file", r"([0-9]{8})", 1).alias("export_day"))
+    # The export reads the Bronze rows just written instead of scanning the source again.
+    written = read_published(spark, root, f"bronze_{name}")
+    export = written.select(*business_columns, F.regexp_extract("_source_file", r"([0-9]{8})", 1).alias("export_day"))
     write_daily_csv(export, f"{root}/csv_{name}", "export_day")
     return f"bronze_{name}"
 

@@ -8,7 +8,7 @@ from gridhouse.operators import profile, quality
 from gridhouse.operators.billing import revenue_daily
 from gridhouse.operators.dimension import unknown_facilities
 from gridhouse.settings import DEFAULT_AS_OF
-from gridhouse.sources.sinks import publish, read_published
+from gridhouse.sources.sinks import publish, read_published, scratch
 from gridhouse.sources.tables import read_table
 from gridhouse.sources.workspace import run_dir
 
@@ -17,10 +17,11 @@ def energy_quality_suite_job(
     spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, output_root: str | None = None
 ) -> DataFrame:
     """Run the Bronze energy suite; write its report and per-check details."""
+    root = output_root or run_dir(spark, "energy_quality_suite")
     result = quality.energy_quality_suite(
-        read_table(spark, source_dir, "grid_readings"), read_table(spark, source_dir, "sites"), as_of
+        read_table(spark, source_dir, "grid_readings"), read_table(spark, source_dir, "sites"), as_of,
+        keep=lambda df: scratch(df, root, "suite_groups"),
     )
-    root = output_root or run_dir(spark, "energy_quality_suite")
     publish(result.details.orderBy("check_name", "item"), root, "quality_details")
     publish(result.report, root, "quality_report")
     return read_published(spark, root, "quality_report").select(*quality.SUITE_COLUMNS)
@@ -30,10 +31,11 @@ def capacity_quality_suite_job(
     spark: SparkSession, source_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Run the raw capacity suite; write its report and per-check details."""
+    root = output_root or run_dir(spark, "capacity_quality_suite")
     result = quality.capacity_quality_suite(
-        read_table(spark, source_dir, "capacity_reports"), read_table(spark, source_dir, "sites")
+        read_table(spark, source_dir, "capacity_reports"), read_table(spark, source_dir, "sites"),
+        keep=lambda df: scratch(df, root, "suite_groups"),
     )
-    root = output_root or run_dir(spark, "capacity_quality_suite")
     publish(result.details.orderBy("check_name", "item"), root, "quality_details")
     publish(result.report, root, "quality_report")
     return read_published(spark, root, "quality_report").select(*quality.SUITE_COLUMNS)

@@ -108,3 +108,14 @@ def write_daily_csv(df: DataFrame, path: str, day_col: str) -> None:
         .partitionBy(day_col)
         .csv(path)
     )
+
+
+def scratch(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write an intermediate result once under a fresh folder of ``root`` and read it back.
+
+    Later steps that use it twice read the written files instead of
+    recomputing the plan, and the lineage is cut at this point.
+    """
+    path = f"{root.rstrip('/')}/_work/{uuid.uuid4().hex}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
