@@ -15,11 +15,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _default_parallelism(spark: SparkSession) -> int | None:
+def _spread_target(spark: SparkSession) -> int | None:
+    """Partitions to spread an under-split scan over: the cores, capped by the shuffle partitions."""
     try:
-        return int(spark.sparkContext.defaultParallelism)
+        cores = int(spark.sparkContext.defaultParallelism)
     except Exception:
         return None
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", str(cores)))
+    return max(1, min(cores, shuffle))
 
 
 def _scan_splits(df: DataFrame) -> int | None:
@@ -33,18 +36,19 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     """Scan ``<folder>/<name>.parquet`` with its declared schema.
 
     Projections and filters applied later are pushed into the Parquet scan.
-    A fact table stored as fewer splits than the session's default
-    parallelism (one file with a single row group cannot be split) is spread
-    round-robin over that many partitions, so parsing and partial aggregation
-    do not run in one task; Catalyst still pushes filters and column pruning
+    A fact table stored as at most half as many splits as the session's
+    cores (one file with a single row group cannot be split) is spread
+    round-robin over that many partitions, capped by
+    ``spark.sql.shuffle.partitions``, so parsing and partial aggregation do
+    not run in one task; Catalyst still pushes filters and column pruning
     below the repartition into the scan. Large inputs made of many files
     already have enough splits and are read as they are.
     """
     df = spark.read.schema(schema_of(name)).parquet(table_path(folder, name))
     if not spread or name not in FACT_TABLES:
         return df
-    parallelism = _default_parallelism(spark)
+    target = _spread_target(spark)
     splits = _scan_splits(df)
-    if parallelism and splits is not None and splits < parallelism:
-        return df.repartition(parallelism)
+    if target and splits is not None and splits * 2 <= target:
+        return df.repartition(target)
     return df
