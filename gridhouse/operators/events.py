@@ -261,8 +261,11 @@ def rfi_state(rows: DataFrame) -> DataFrame:
     return rfi_state_view(rfi_state_parts(rows))
 
 
-def queue_events(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(stored rows: message_id, source, event_type, payload; rejected messages)."""
+def queue_events(messages: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(stored rows: message_id, source, event_type, payload; rejected messages).
+
+    Columns named in ``carry`` are passed through to the stored rows.
+    """
     doc = J.parse(F.col("body"))
     staged = messages.withColumn("_doc", doc).withColumn("_ok", J.is_object_text(F.col("body"), F.col("_doc")))
     stored = staged.where("_ok").select(
@@ -270,6 +273,7 @@ def queue_events(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.coalesce(J.non_empty_text(F.col("_doc"), "$.source"), F.lit(UNKNOWN_SOURCE)).alias("source"),
         J.text_or_empty(F.col("_doc"), "$.event_type").alias("event_type"),
         F.col("body").alias("payload"),
+        *carry,
     )
     rejected = staged.where(~F.col("_ok")).select(
         "message_id", "enqueued_at", F.lit("invalid_json").alias("reason"), "body"

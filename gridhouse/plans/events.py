@@ -168,9 +168,8 @@ def event_push_ingest_job(spark: SparkSession, source_dir: str, output_root: str
 def drained_store(spark: SparkSession, source_dir: str, run_size: int = DRAIN_RUN_SIZE) -> DataFrame:
     """The Bronze event store of a queue drained in runs of ``run_size`` messages (run k = batch k)."""
     messages = drain_batches(read_table(spark, source_dir, "queue_messages"), "message_id", run_size)
-    stored, _ = ev.queue_events(messages)
-    batches = messages.select("message_id", "batch")
-    return stored.join(batches, "message_id")
+    stored, _ = ev.queue_events(messages, carry=("batch",))
+    return stored
 
 
 def latest_batch_read_job(
