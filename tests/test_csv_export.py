@@ -29,3 +29,30 @@ def test_billing_export_round_trip(spark, sf0001, out_dir):
     src = bronze.select(*BILLING_CSV_COLUMNS)
     assert back.count() == src.count()
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_days_back_keeps_files_of_the_window(spark, sf0001, out_dir):
+    from gridhouse.plans.bronze import capacity_csv_ingest_job
+
+    got = capacity_csv_ingest_job(spark, sf0001, datetime(2026, 5, 20, 13, 0), days_back=7, output_root=out_dir)
+    files = {r[0] for r in got.select("_source_file").distinct().collect()}
+    assert files and all("20260514" <= f.split("_")[-1][:8] <= "20260520" for f in files)
+    src = spark.read.parquet(f"{sf0001}/capacity_reports.parquet")
+    in_window = src.where(F.regexp_extract("source_file", r"([0-9]{8})", 1).between("20260514", "20260520"))
+    assert got.count() == in_window.count()
+
+
+def test_page_ingest_days_back_is_inclusive_by_hour(spark, sf0001):
+    from gridhouse.functions import hour_period_ts
+    from gridhouse.operators.pages import pages_to_bronze
+    from gridhouse.sources.tables import read_table
+
+    pages = read_table(spark, sf0001, "grid_pages")
+    sites = read_table(spark, sf0001, "sites")
+    as_of = datetime(2026, 4, 10, 7, 45)
+    windowed = pages_to_bronze(pages, sites, as_of, days_back=3)
+    full = pages_to_bronze(pages, sites)
+    ts = hour_period_ts("eia_period")
+    expected = full.where(ts.between(datetime(2026, 4, 7, 7), datetime(2026, 4, 10, 7)))
+    assert windowed.count() == expected.count() > 0
+    assert windowed.exceptAll(expected).count() == 0
