@@ -27,8 +27,8 @@ def revenue_daily(exports: DataFrame) -> DataFrame:
     )
     overdue = F.lower(F.trim(F.col("invoice_status"))) == "overdue"
     return keyed.groupBy("facility_id", "billing_day", "contract_type").agg(
-        F.coalesce(F.sum("daily_revenue_usd"), F.lit(0.0)).alias("revenue_usd"),
-        F.coalesce(F.sum(F.when(overdue, F.col("daily_revenue_usd"))), F.lit(0.0)).alias("overdue_revenue_usd"),
+        F.coalesce(exact_sum("daily_revenue_usd"), F.lit(0.0)).alias("revenue_usd"),
+        F.coalesce(exact_sum(F.when(overdue, F.col("daily_revenue_usd"))), F.lit(0.0)).alias("overdue_revenue_usd"),
         F.count_distinct("customer_id").alias("customers"),
         F.count(F.lit(1)).alias("line_count"),
     ).select(

@@ -251,18 +251,18 @@ SELECT table_name, file_date, CAST(count(*) AS BIGINT) AS row_count,
 FROM u GROUP BY 1, 2
 """
 
-BILLING_REVENUE_DAILY = """
+BILLING_REVENUE_DAILY = f"""
 WITH lines AS (
   SELECT DISTINCT facility_id, billing_date, customer_id, customer_name, contract_type, rack_count,
          power_allocation_kw, monthly_rate_usd, daily_revenue_usd, contract_start_date, contract_end_date,
          invoice_status, report_source
   FROM billing_exports
 ), k AS (
-  SELECT *, CASE WHEN regexp_full_match(billing_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(billing_date AS DATE) END AS d
+  SELECT *, CASE WHEN regexp_full_match(billing_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(billing_date AS DATE) END AS d
   FROM lines
 )
-SELECT facility_id, d AS billing_date, contract_type, coalesce(sum(daily_revenue_usd), 0.0) AS revenue_usd,
-       coalesce(sum(daily_revenue_usd) FILTER (WHERE lower(trim(invoice_status)) = 'overdue'), 0.0) AS overdue_revenue_usd,
+SELECT facility_id, d AS billing_date, contract_type, coalesce({_xsum('daily_revenue_usd')}, 0.0) AS revenue_usd,
+       coalesce({_xsum("CASE WHEN lower(trim(invoice_status)) = 'overdue' THEN daily_revenue_usd END")}, 0.0) AS overdue_revenue_usd,
        CAST(count(DISTINCT customer_id) AS BIGINT) AS customers, CAST(count(*) AS BIGINT) AS line_count
 FROM k WHERE facility_id IS NOT NULL AND d IS NOT NULL AND contract_type IS NOT NULL GROUP BY 1, 2, 3
 """
