@@ -122,10 +122,7 @@ def silver_energy(bronze: DataFrame, sites: DataFrame, tie_cols: tuple[str, ...]
 
 def promotion_metrics(bronze: DataFrame, sites: DataFrame) -> DataFrame:
     """One-row account of a Silver energy promotion: read, nulled, deduplicated, dropped, kept."""
-    readings = demand_readings(bronze).withColumn(
-        "_null_ts", F.col("measurement_timestamp").isNull().cast("long")
-    )
-    keyed = latest_per_key(readings, sites).select("_arrivals", "_value_count", "_keep", "measurement_timestamp")
+    keyed = latest_per_key(demand_readings(bronze), sites).select("_arrivals", "_value_count", "_keep", "measurement_timestamp")
     totals = keyed.agg(
         F.sum("_arrivals").alias("rows_in"),
         F.sum(F.col("_arrivals") - F.col("_value_count")).alias("null_values_after_cast"),
