@@ -45,6 +45,13 @@ def _signals() -> dict[str, Column]:
 SHRINKS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
+def _cores(spark: SparkSession) -> int:
+    try:
+        return max(1, int(spark.sparkContext.defaultParallelism))
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+
+
 def _materialized(df: DataFrame) -> DataFrame:
     """Checkpoint the predictions (reliable, in the session's checkpoint folder) so the cache can go."""
     return df.checkpoint(eager=True)
@@ -109,7 +116,10 @@ def train_and_predict(
     features: DataFrame, holdout_days: int = 14, validation_days: int = 14, folds: int = 3
 ) -> tuple[DataFrame, dict]:
     """(held-out predictions, model info with metrics) for the next-day demand model."""
-    rows = _prepare(features.where(F.col(LABEL).isNotNull())).persist()
+    # One row per facility-day: keep it in at most as many partitions as the session has
+    # cores, so the repeated fits and scores do not schedule hundreds of near-empty tasks.
+    rows = _prepare(features.where(F.col(LABEL).isNotNull()))
+    rows = rows.coalesce(_cores(rows.sparkSession)).persist()
     holdout_start = _first_of_last_dates(rows, holdout_days)
     train = rows.where(F.col("date") < holdout_start)
     test = rows.where(F.col("date") >= holdout_start)
