@@ -5,9 +5,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridhouse.llm import contamination, line_templates, packing, quality, shingle_join
+from gridhouse.llm import contamination, credentials, line_templates, packing, page_text, quality, shingle_join, surrogates, url_filter, vector_dedup
 
 QUALITY_THRESHOLD = 0.3
+#: Verdicts for hosts, their subdomains and path beginnings; the longest that fits counts.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +60,30 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents tokenised and packed into sequences of at most 2048 tokens."""
     return packing.pack_documents(spark, _table(spark, folder, "documents"), tokenizer_file())
+
+
+def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings with equal labels and a cosine of 0.98 or more."""
+    return vector_dedup.near_duplicate_vectors(spark, _table(spark, folder, "embeddings"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    return page_text.extract_main_text(spark, _table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or by the language models."""
+    pages = url_filter.filter_urls(_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return pages.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def document_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets and linked parts of credentials in every document."""
+    return credentials.find_credentials(_table(spark, folder, "documents"))
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str, key: str = "surrogates") -> DataFrame:
+    """Every document with its personal data replaced; pass a secret ``key`` in production."""
+    docs = surrogates.replace_personal_data(spark, _table(spark, folder, "documents"), key)
+    return docs.select("doc_id", "text", "n_entities")
