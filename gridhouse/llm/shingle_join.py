@@ -37,14 +37,15 @@ def _bands(percent: int, largest: int) -> np.ndarray:
 def _signatures(hashes: np.ndarray, owners: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(signature, set) for sets given by their shingles' hashes and owners.
 
-    There is one part more than needed, so two parts agree. Both are empty only if each set has two empty
-    parts: only then do empty parts sign, which keeps their signatures from drawing unlike sets together.
+    There are some parts to spare, so one more than those agree. They are all empty only if each set has as
+    many empty parts: only then do empty parts sign, which keeps them from drawing unlike sets together.
     """
     ends, result = _bands(percent, int(sizes.max(initial=1))), []
     for step in (0, 1):
         band = np.maximum(np.searchsorted(ends, sizes, "right") - 1, 0) + step
         differ = 2 * (ends[band + 1] - 1) * (100 - percent) // (100 + percent)
-        parts = np.where((sizes > 0) & (differ > 0), differ + 2, 0)  # sets this small only link if equal
+        spare = 2 + differ // 20
+        parts = np.where((sizes > 0) & (differ > 0), differ + 1 + spare, 0)  # sets that can't differ only link if equal
         first = np.concatenate([[0], np.cumsum(parts)])
         mine = parts[owners] > 0
         own, h = owners[mine], hashes[mine]
@@ -53,7 +54,7 @@ def _signatures(hashes: np.ndarray, owners: np.ndarray, sizes: np.ndarray, perce
         np.add.at(sums, cell, mix(h))
         filled[cell] = True
         who = np.repeat(np.arange(len(sizes)), parts)
-        use = filled | (np.bincount(who, ~filled, len(sizes)) >= 2)[who]
+        use = filled | (np.bincount(who, ~filled, len(sizes)) > spare)[who]
         part = np.arange(first[-1]) - first[who]
         salt = mix(part.astype(np.uint64) * np.uint64(4096) + band[who].astype(np.uint64))
         result.append((mix(sums + salt)[use], who[use]))
@@ -78,18 +79,37 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
 
 
+def _bins(hashes: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """How many shingles of each set fall into each hash bin; a set has a power of two of them, about n / 3."""
+    bins = 1 << np.maximum(np.ceil(np.log2(np.maximum(sizes, 1) / 4)), 0).astype(np.int64)
+    first = np.concatenate([[0], np.cumsum(bins)])
+    cell = first[owners] + (hashes >> np.uint64(8)).astype(np.int64) % bins[owners]
+    counts = np.minimum(np.bincount(cell, minlength=first[-1]), 255).astype(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(first.astype(np.int32)), pa.py_buffer(counts)])
+
+
+def _may_link(a: bytes, b: bytes, percent: int) -> bool:
+    """Whether two sets can reach the similarity: they share at most the lesser count of each bin."""
+    x, y = np.frombuffer(a, np.uint8).astype(np.int64), np.frombuffer(b, np.uint8).astype(np.int64)
+    n = min(len(x), len(y))
+    x, y = x.reshape(-1, n).sum(axis=0), y.reshape(-1, n).sum(axis=0)
+    most, total = np.minimum(x, y).sum(), x.sum() + y.sum()
+    return max(x.max(), y.max()) >= 255 or most * 100 >= (total - most) * percent
+
+
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, row_key, n_shingles and set_key, which equal shingle sets share, for every document."""
+    """doc_id, row_key, n_shingles, set_key, which equal shingle sets share, and bins, for every document."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for keys, _, _, sizes, set_keys in _each_text([batch], size):
+            for keys, hashes, owners, sizes, set_keys in _each_text([batch], size):
                 ids = batch["doc_id"].slice(at, len(keys))
                 at += len(keys)
-                yield pa.record_batch([ids, pa.array(keys), pa.array(sizes), pa.array(set_keys)], names=["doc_id", "row_key", "n_shingles", "set_key"])
+                columns = [ids, pa.array(keys), pa.array(sizes), pa.array(set_keys), _bins(hashes, owners, sizes)]
+                yield pa.record_batch(columns, names=["doc_id", "row_key", "n_shingles", "set_key", "bins"])
 
-    return _keyed(docs).mapInArrow(sets, "doc_id long, row_key long, n_shingles long, set_key long")
+    return _keyed(docs).mapInArrow(sets, "doc_id long, row_key long, n_shingles long, set_key long, bins binary")
 
 
 def _signature_rows(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -123,13 +143,37 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def _links(pairs: DataFrame, arrays: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set keys that reach the similarity."""
-    side = lambda k: arrays.select(F.col("set_key").alias(k), F.col("shingles").alias(f"shingles_{k}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    both = both.select("a", "b", common.alias("n"), (F.size("shingles_a") + F.size("shingles_b")).alias("total"))
-    return both.where(F.col("n") * 100 >= (F.col("total") - F.col("n")) * percent).select("a", "b")
+class _Comparison:
+    """Compares sets of a corpus by their shingles, which are only made for sets that may link."""
+
+    def __init__(self, spark: SparkSession, docs: DataFrame, sets: DataFrame, size: int, percent: int):
+        self.spark, self.docs, self.size, self.percent = spark, docs, size, percent
+        self.sets = stored(spark, sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.first("bins").alias("bins")), "distinct-sets")
+
+    def shingles(self, keys: DataFrame) -> DataFrame:
+        """(set_key, shingles) for some set keys."""
+        rows = _small(stored(self.spark, self.sets.join(keys, "set_key", "left_semi").select("row_key"), "compared-rows"))
+        docs = self.docs.join(rows, F.xxhash64("doc_id", "text") == F.col("row_key"), "left_semi")
+        arrays = stored(self.spark, _shingle_arrays(docs, self.size), "shingles")
+        repeated = not arrays.groupBy("set_key").count().where("count > 1").isEmpty()
+        return arrays.dropDuplicates(["set_key"]) if repeated else arrays
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) of set keys that reach the similarity."""
+        percent = self.percent
+
+        @F.arrow_udf("boolean")
+        def may_link(a: pa.Array, b: pa.Array) -> pa.Array:
+            return pa.array([_may_link(x.as_py(), y.as_py(), percent) for x, y in zip(a, b, strict=True)], pa.bool_())
+
+        bins = lambda k: self.sets.select(F.col("set_key").alias(k), F.col("bins").alias(f"bins_{k}"))
+        pairs = pairs.join(bins("a"), "a").join(bins("b"), "b").where(may_link("bins_a", "bins_b")).select("a", "b")
+        pairs = stored(self.spark, pairs, "likely-pairs")
+        arrays = self.shingles(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
+        side = lambda k: arrays.select(F.col("set_key").alias(k), F.col("shingles").alias(f"shingles_{k}"))
+        both = pairs.join(side("a"), "a").join(side("b"), "b")
+        both = both.select("a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("n"), (F.size("shingles_a") + F.size("shingles_b")).alias("total"))
+        return stored(self.spark, both.where(F.col("n") * 100 >= (F.col("total") - F.col("n")) * percent).select("a", "b"), "links")
 
 
 def _link_block(table: pa.Table, percent: int) -> pa.Table:
@@ -173,12 +217,9 @@ def linked_sets(spark: SparkSession, docs: DataFrame, sets: DataFrame, size: int
     rows = rows.withColumns({"pivot": F.min("set_key").over(same), "last": F.max("set_key").over(same)})
     shared = stored(spark, rows.where("pivot < last").drop("last").distinct(), "shared-signatures")
 
-    needed = shared.select("set_key").distinct().join(sets.groupBy("set_key").agg(F.min("row_key").alias("row_key")), "set_key")
-    needed = _small(stored(spark, needed.select("row_key"), "compared-rows"))
-    arrays = stored(spark, _shingle_arrays(docs.join(needed, F.xxhash64("doc_id", "text") == F.col("row_key"), "left_semi"), size).dropDuplicates(["set_key"]), "shingles")
-
+    comparison = _Comparison(spark, docs, sets, size, percent)
     pairs = shared.where("set_key > pivot").select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
-    links = stored(spark, _links(pairs, arrays, percent), "pivot-links")
+    links = comparison.links(pairs)
     found = connected_components(spark, links).select(F.col("node").alias("set_key"), "component")
 
     rest = shared.drop("pivot").join(found, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
@@ -198,10 +239,11 @@ def linked_sets(spark: SparkSession, docs: DataFrame, sets: DataFrame, size: int
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     many = many.select("signature", "set_key", "own", others.alias("other"))
     many = many.select("signature", "set_key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    arrays = comparison.shingles(many.select("set_key").distinct())
     in_blocks = many.join(arrays, "set_key").groupBy("signature", "i", "j").applyInArrow(
         lambda table: _link_block(table, percent), "a long, b long"
     )
-    return connected_components(spark, links.union(_links(more, arrays, percent)).union(in_blocks))
+    return connected_components(spark, links.union(comparison.links(more)).union(in_blocks))
 
 
 def similar_documents(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
