@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridhouse.llm.storage import stored
+from gridhouse.llm.storage import discard, stored
 from gridhouse.llm.wordhash import Words, has_digit, mix, split_words
 
 LEADING_WORDS = 2
@@ -106,7 +106,9 @@ def recurring_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
         .where(F.col("n") >= needed)
     )
     drops = hits.join(recurring.select("template", "keeper"), "template").where("row_key <> keeper")
-    return drops.groupBy("row_key").agg(F.collect_set("line").alias("lines"))
+    result = stored(spark, drops.groupBy("row_key").agg(F.collect_set("line").alias("lines")), "dropped-lines")
+    discard(spark, rows)
+    return result
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -128,14 +128,13 @@ def _signature_rows(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return _keyed(docs).mapInArrow(sign, "signature long, set_key long, n_shingles long")
 
 
-def _shingle_arrays(docs: DataFrame, size: int) -> DataFrame:
-    def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, hashes, _, sizes, set_keys in _each_text(batches, size):
-            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            values = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))
-            yield pa.record_batch([pa.array(set_keys), values], names=["set_key", "shingles"])
-
-    return _keyed(docs).mapInArrow(arrays, "set_key long, shingles array<long>")
+def _shingle_lists(texts: pa.Array, size: int) -> list[np.ndarray]:
+    """The sorted shingle hashes of each text."""
+    lists: list[np.ndarray] = []
+    for words in split_words(texts):
+        hashes, owners = shingles(words, size)
+        lists += np.split(hashes, np.searchsorted(owners, np.arange(1, words.n_texts)))
+    return lists
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -144,19 +143,19 @@ def _small(df: DataFrame) -> DataFrame:
 
 
 class _Comparison:
-    """Compares sets of a corpus by their shingles, which are only made for sets that may link."""
+    """Compares sets of a corpus by their texts, which take less room than their shingles."""
 
     def __init__(self, spark: SparkSession, docs: DataFrame, sets: DataFrame, size: int, percent: int):
         self.spark, self.docs, self.size, self.percent = spark, docs, size, percent
         self.sets = stored(spark, sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.first("bins").alias("bins")), "distinct-sets")
 
-    def shingles(self, keys: DataFrame) -> DataFrame:
-        """(set_key, shingles) for some set keys."""
-        rows = _small(stored(self.spark, self.sets.join(keys, "set_key", "left_semi").select("row_key"), "compared-rows"))
-        docs = self.docs.join(rows, F.xxhash64("doc_id", "text") == F.col("row_key"), "left_semi")
-        arrays = stored(self.spark, _shingle_arrays(docs, self.size), "shingles")
-        repeated = not arrays.groupBy("set_key").count().where("count > 1").isEmpty()
-        return arrays.dropDuplicates(["set_key"]) if repeated else arrays
+    def texts(self, keys: DataFrame) -> DataFrame:
+        """(set_key, text) for some set keys; equal sets have one text."""
+        rows = _small(stored(self.spark, self.sets.join(keys, "set_key", "left_semi").select("row_key", "set_key"), "compared-rows"))
+        docs = _keyed(self.docs).join(rows, "row_key").select("set_key", "text")
+        texts = stored(self.spark, docs, "compared-texts")
+        repeated = not texts.groupBy("set_key").count().where("count > 1").isEmpty()
+        return texts.dropDuplicates(["set_key"]) if repeated else texts
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of set keys that reach the similarity."""
@@ -169,19 +168,29 @@ class _Comparison:
         bins = lambda k: self.sets.select(F.col("set_key").alias(k), F.col("bins").alias(f"bins_{k}"))
         pairs = pairs.join(bins("a"), "a").join(bins("b"), "b").where(may_link("bins_a", "bins_b")).select("a", "b")
         pairs = stored(self.spark, pairs, "likely-pairs")
-        arrays = self.shingles(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
-        side = lambda k: arrays.select(F.col("set_key").alias(k), F.col("shingles").alias(f"shingles_{k}"))
+        size = self.size
+
+        @F.arrow_udf("boolean")
+        def link(a: pa.Array, b: pa.Array) -> pa.Array:
+            result = []
+            for at in range(0, len(a), 128):
+                for x, y in zip(_shingle_lists(a.slice(at, 128), size), _shingle_lists(b.slice(at, 128), size), strict=True):
+                    common = len(np.intersect1d(x, y, assume_unique=True))
+                    result.append(common * 100 >= (len(x) + len(y) - common) * percent)
+            return pa.array(result, pa.bool_())
+
+        texts = self.texts(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
+        side = lambda k: texts.select(F.col("set_key").alias(k), F.col("text").alias(f"text_{k}"))
         both = pairs.join(side("a"), "a").join(side("b"), "b")
-        both = both.select("a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("n"), (F.size("shingles_a") + F.size("shingles_b")).alias("total"))
-        return stored(self.spark, both.where(F.col("n") * 100 >= (F.col("total") - F.col("n")) * percent).select("a", "b"), "links")
+        return stored(self.spark, both.where(link("text_a", "text_b")).select("a", "b"), "links")
 
 
-def _link_block(table: pa.Table, percent: int) -> pa.Table:
+def _link_block(table: pa.Table, size: int, percent: int) -> pa.Table:
     """Links that connect the linked sets of one block: from each to the first of its component."""
     table = table.sort_by("set_key")
-    keys, lists = table["set_key"].to_numpy(), table["shingles"].combine_chunks()
-    sizes = np.diff(lists.offsets.to_numpy())
-    values, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(keys)), sizes)
+    keys, lists = table["set_key"].to_numpy(), _shingle_lists(table["text"].combine_chunks(), size)
+    sizes = np.array([len(x) for x in lists])
+    values, owner = np.concatenate(lists), np.repeat(np.arange(len(keys)), sizes)
     _, column, count = np.unique(values, return_inverse=True, return_counts=True)
     shared = count[column] > 1
     owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
@@ -208,8 +217,8 @@ def _link_block(table: pa.Table, percent: int) -> pa.Table:
 def linked_sets(spark: SparkSession, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, component) of set keys: the connected components of all links between different sets.
 
-    Sets with a common signature are first compared with the least of them, which settles most groups of
-    near copies with one row for each copy. Only groups that this leaves in several components are compared
+    The least set with a signature is its pivot. Each set is first compared with the pivot that it shares most
+    signatures with, which settles most groups of near copies with one row for each copy. Only groups that this leaves in several components are compared
     further: small ones pair by pair, large ones in blocks inside tasks, which return spanning links only.
     """
     same = Window.partitionBy("signature")
@@ -218,7 +227,8 @@ def linked_sets(spark: SparkSession, docs: DataFrame, sets: DataFrame, size: int
     shared = stored(spark, rows.where("pivot < last").drop("last").distinct(), "shared-signatures")
 
     comparison = _Comparison(spark, docs, sets, size, percent)
-    pairs = shared.where("set_key > pivot").select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct()
+    votes = shared.where("set_key > pivot").groupBy(F.col("set_key").alias("b"), F.col("pivot").alias("a")).agg(F.count("*").alias("n"))
+    pairs = stored(spark, votes.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")), "pivot-pairs")
     links = comparison.links(pairs)
     found = connected_components(spark, links).select(F.col("node").alias("set_key"), "component")
 
@@ -239,9 +249,9 @@ def linked_sets(spark: SparkSession, docs: DataFrame, sets: DataFrame, size: int
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     many = many.select("signature", "set_key", "own", others.alias("other"))
     many = many.select("signature", "set_key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    arrays = comparison.shingles(many.select("set_key").distinct())
-    in_blocks = many.join(arrays, "set_key").groupBy("signature", "i", "j").applyInArrow(
-        lambda table: _link_block(table, percent), "a long, b long"
+    texts = comparison.texts(many.select("set_key").distinct())
+    in_blocks = many.join(texts, "set_key").groupBy("signature", "i", "j").applyInArrow(
+        lambda table: _link_block(table, size, percent), "a long, b long"
     )
     return connected_components(spark, links.union(comparison.links(more)).union(in_blocks))
 
