@@ -27,15 +27,15 @@ _GIVEN = f"(?:{_any(GIVEN_NAMES['female'])}|{_any(GIVEN_NAMES['male'])})"
 _TITLE = f"(?:{'|'.join(_any(t) for t in _TITLES.values())})"
 #: Kinds of personal data; in a text the first that fits at a place counts.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<!\d)\+\d{1,3}(?:[ .-]?\d){7,12}(?!\d)",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
-    "given": rf"(?<!\p{{L}})(?=\p{{Lu}}){_GIVEN}(?!\p{{L}})",
-    "surname": rf"(?<=(?<!\p{{L}}){_GIVEN}\s|(?<!\p{{L}}){_TITLE}\.?\s)\p{{Lu}}[\p{{L}}'-]+",
+    "email": r"(?<![\w.%+-])(?=\w)[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "ip": r"(?=\d)(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
+    "ssn": r"(?=\d)(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "phone": r"(?=[+(\d])(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<!\d)\+\d{1,3}(?:[ .-]?\d){7,12}(?!\d)",
+    "card": r"(?=\d)(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
+    "given": rf"(?=\p{{Lu}})(?<!\p{{L}}){_GIVEN}(?!\p{{L}})",
+    "surname": rf"(?=\p{{Lu}})(?<=\s)(?<=(?<!\p{{L}}){_GIVEN}\s|(?<!\p{{L}}){_TITLE}\.?\s)\p{{Lu}}[\p{{L}}'-]+",
 }
-ANY = "(?U:" + "|".join(PATTERNS.values()) + ")"
+ANY = "|".join(PATTERNS.values())
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -75,7 +75,7 @@ def _kind(value: Column) -> Column:
     men = F.lit(f"^(?:{_any(GIVEN_NAMES['male'])})$")
     kinds = F.when(F.rlike(value, women), "female").when(F.rlike(value, men), "male")
     for kind in ("email", "ip", "ssn", "phone", "card"):
-        kinds = kinds.when(value.rlike(f"^(?U:{PATTERNS[kind]})$"), kind)
+        kinds = kinds.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), kind)
     return kinds.otherwise("surname")
 
 
