@@ -13,7 +13,14 @@ _ARRAY_START = r"^\s*\["
 
 
 def parse(text: Column) -> Column:
-    return F.try_parse_json(text)
+    """The JSON value of the whole text; NULL if anything but white space follows it.
+
+    ``try_parse_json`` stops after the first value. Text that is one value, and nothing else, stays valid
+    both as an array's element and as an object's member.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(element.isNotNull(), F.try_variant_get(member, "$.v", "variant"))
 
 
 def is_object_text(text: Column, doc: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 
 def round_half_even(c, places: int) -> Column:
@@ -18,15 +19,23 @@ def safe_ratio(numerator, denominator) -> Column:
     return F.try_divide(n.cast("double"), d.cast("double"))
 
 
-# Inputs carry at most a few decimals, so a DECIMAL(38, 6) sum is exact and its
-# value does not depend on summation order (unlike a DOUBLE sum across partitions).
-EXACT_DECIMAL = "decimal(38,6)"
+_EXACT_BELOW = 1e15
 
 
-def exact_sum(c) -> Column:
-    """Order-independent sum of a numeric column (exact DECIMAL sum, returned as DOUBLE)."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast(EXACT_DECIMAL)).cast("double")
+def exact_sum(c, over: WindowSpec | None = None) -> Column:
+    """Sum of a numeric column that doesn't depend on the order of its rows.
+
+    Values below 1e15 are added as DECIMAL with ten decimals; larger ones, which leave no room for them, are
+    added as DOUBLE, so no value makes the sum fail.
+    """
+    c = (F.col(c) if isinstance(c, str) else c).cast("double")
+    small = F.abs(c) < _EXACT_BELOW
+    exact = F.sum(F.when(small, c).cast("decimal(38,10)"))
+    large = F.sum(F.when(~small, c))
+    if over is not None:
+        exact, large = exact.over(over), large.over(over)
+    exact = exact.cast("double")
+    return F.when(large.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + large)
 
 
 def exact_mean(c) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridhouse.functions import number_from_text, report_ts, round_half_even, row_fingerprint, safe_ratio
 from gridhouse.functions.timefmt import truncate_to_hour
-from gridhouse.operators.dimension import bounded_broadcast, facility_lookup
+from gridhouse.operators.dimension import facility_lookup
 from gridhouse.settings import COOLING_ALERT_CELSIUS, CSV_SOURCE_SYSTEM, EFFICIENT_PUE, HIGH_UTILIZATION_PCT
 from gridhouse.sources.schemas import CAPACITY_CSV_COLUMNS
 
@@ -111,23 +111,21 @@ def silver_capacity(reports: DataFrame, sites: DataFrame) -> DataFrame:
         & F.col("report_timestamp").isNotNull()
         & F.col("server_utilization_pct").isNotNull()
     )
-    enriched = valid.join(bounded_broadcast(facility_lookup(sites)), "facility_id", "left")
+    enriched = valid.join(facility_lookup(sites), "facility_id", "left")
     return enriched.select(*SILVER_CAPACITY_COLUMNS)
 
 
-def anomaly_alerts(silver: DataFrame, z_threshold: float = 3.0, min_history: int = 24) -> DataFrame:
+def anomaly_alerts(silver: DataFrame, z_threshold: float = 3.0) -> DataFrame:
     """Facility-hours whose utilization, temperature or PUE is unusual for that facility.
 
     Each facility's own mean and standard deviation per metric set its normal
     band; an hour (mean over its rack types) whose value lies more than
-    ``z_threshold`` deviations away is an alert. Facilities with fewer than
-    ``min_history`` hours are not judged. Raw rows are first reduced to one
+    ``z_threshold`` deviations away is an alert. Raw rows are first reduced to one
     row per facility-hour (map-side combined), so the per-facility window
     that computes the baseline holds at most one row per hour of history.
     """
     hourly = (
-        silver.where(F.col("facility_metro").isNotNull())
-        .withColumn("report_hour_ts", truncate_to_hour("report_timestamp"))
+        silver.withColumn("report_hour_ts", truncate_to_hour("report_timestamp"))
         .groupBy("facility_id", "report_hour_ts")
         .agg(
             F.avg("server_utilization_pct").alias("utilization"),
@@ -139,7 +137,6 @@ def anomaly_alerts(silver: DataFrame, z_threshold: float = 3.0, min_history: int
     facility = Window.partitionBy("facility_id")
     joined = hourly.withColumns(
         {
-            "_hours": F.count(F.lit(1)).over(facility),
             **{f"_{m}_mean": F.avg(m).over(facility) for m in metrics},
             **{f"_{m}_std": F.stddev_samp(m).over(facility) for m in metrics},
         }
@@ -152,14 +149,13 @@ def anomaly_alerts(silver: DataFrame, z_threshold: float = 3.0, min_history: int
             safe_ratio(F.col(m) - F.col(f"_{m}_mean"), F.col(f"_{m}_std")).alias(f"{m}_z")
             for m in metrics
         ],
-        "_hours",
     )
     unusual = [F.coalesce(F.abs(F.col(f"{m}_z")) > z_threshold, F.lit(False)) for m in metrics]
     reasons = F.concat_ws(
         ",", *[F.when(u, F.lit(m)) for u, m in zip(unusual, metrics)]
     )
     return (
-        scored.where((F.col("_hours") >= min_history) & (unusual[0] | unusual[1] | unusual[2]))
+        scored.where(unusual[0] | unusual[1] | unusual[2])
         .withColumn("alert_metrics", reasons)
         .select(
             "facility_id",

@@ -1,22 +1,8 @@
-"""The facility dimension and size-checked broadcasting of small tables."""
+"""The facility dimension. Joins with it carry no hint: Spark broadcasts it while its bytes allow."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridhouse.settings import BROADCAST_MAX_ROWS
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``df`` provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; larger tables are joined
-    with a regular shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def facility_lookup(sites: DataFrame) -> DataFrame:
     """facility_id -> facility_metro, facility_region (ids compared exactly)."""
     return sites.select(
@@ -35,12 +21,12 @@ def grid_region_lookup(sites: DataFrame) -> DataFrame:
 
 def with_facility(df: DataFrame, sites: DataFrame, how: str = "left") -> DataFrame:
     """Add facility_metro and facility_region by exact facility_id."""
-    return df.join(bounded_broadcast(facility_lookup(sites)), "facility_id", how)
+    return df.join(facility_lookup(sites), "facility_id", how)
 
 
 def unknown_facilities(df: DataFrame, sites: DataFrame, source_table: str) -> DataFrame:
     """Facility ids of ``df`` (NULL included) with no exactly equal sites row, with row counts."""
-    known = bounded_broadcast(sites.select(F.col("facility_id").alias("_known_id")))
+    known = sites.select(F.col("facility_id").alias("_known_id"))
     counted = df.groupBy("facility_id").agg(F.count(F.lit(1)).alias("row_count"))
     return (
         counted.join(known, counted["facility_id"] == known["_known_id"], "left_anti")

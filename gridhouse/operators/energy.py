@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridhouse.functions import hour_period_ts, number_from_text, round_half_even, safe_ratio
-from gridhouse.functions.numeric import EXACT_DECIMAL
+from gridhouse.functions.numeric import exact_sum
 from gridhouse.functions.timefmt import weekday_name
-from gridhouse.operators.dimension import bounded_broadcast, facility_lookup
+from gridhouse.operators.dimension import facility_lookup
 from gridhouse.settings import DEMAND_TIER_HIGH, DEMAND_TIER_LOW, PEAK_HOUR_FIRST, PEAK_HOUR_LAST
 
 SILVER_ENERGY_COLUMNS = [
@@ -59,11 +59,11 @@ def latest_per_key(readings: DataFrame, sites: DataFrame, tie_cols: tuple[str, .
     keyed = readings.groupBy(*_KEY).agg(
         winner,
         F.count(F.lit(1)).alias("_arrivals"),
-        F.sum(F.col("energy_demand_mwh").cast(EXACT_DECIMAL)).alias("_value_sum"),
+        exact_sum("energy_demand_mwh").alias("_value_sum"),
         F.count("energy_demand_mwh").alias("_value_count"),
     )
     keyed = keyed.select(*_KEY, *[F.col(f"_w.{c}").alias(c) for c in payload], "_arrivals", "_value_sum", "_value_count")
-    keyed = keyed.join(bounded_broadcast(facility_lookup(sites)), "facility_id", "left")
+    keyed = keyed.join(facility_lookup(sites), "facility_id", "left")
     keep = (
         F.col("measurement_timestamp").isNotNull()
         & F.col("energy_demand_mwh").isNotNull()
@@ -107,7 +107,7 @@ def silver_energy(bronze: DataFrame, sites: DataFrame, tie_cols: tuple[str, ...]
     keyed = keyed.withColumn("measurement_date", F.to_date("measurement_timestamp"))
     day = Window.partitionBy("facility_id", "measurement_date")
     keyed = keyed.withColumn(
-        "_day_mean", safe_ratio(F.sum("_value_sum").over(day).cast("double"), F.sum("_value_count").over(day))
+        "_day_mean", safe_ratio(exact_sum("_value_sum", day), F.sum("_value_count").over(day))
     )
     value, mean = F.col("energy_demand_mwh"), F.col("_day_mean")
     deviation = F.when(mean != 0, round_half_even(safe_ratio(value - mean, mean) * 100.0, 2))
@@ -147,14 +147,9 @@ def first_n_per_region(bronze: DataFrame, n: int = 500) -> DataFrame:
 
     Spark plans the ``rank <= n`` filter as a per-partition group limit, so
     each task keeps at most n rows per region before the shuffle and a hot
-    region never reaches one task whole. That limit applies up to the
-    session's ``spark.sql.optimizer.windowGroupLimitThreshold``, which is
-    raised to ``n`` when it is lower.
+    region never reaches one task whole. For ``n`` above 1000, raise the
+    session's ``spark.sql.optimizer.windowGroupLimitThreshold`` as well.
     """
-    spark = bronze.sparkSession
-    threshold = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if n > threshold:
-        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(n))
     readings = bronze.where(F.col("eia_type") == "D").select(
         "eia_region", "ingest_seq", "eia_period", "eia_value", hour_period_ts("eia_period").alias("_ts")
     ).where(F.col("_ts").isNotNull())

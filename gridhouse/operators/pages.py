@@ -10,9 +10,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridhouse.functions import jsondoc as J
 from gridhouse.functions import hour_period_ts, ntz_literal
 from gridhouse.functions.timefmt import compact_stamp, iso_micros_text
-from gridhouse.operators.dimension import bounded_broadcast, grid_region_lookup
+from gridhouse.operators.dimension import grid_region_lookup
 from gridhouse.settings import ENERGY_SOURCE_ENDPOINT, ENERGY_SOURCE_SYSTEM
 from gridhouse.sources.schemas import ENERGY_BRONZE_COLUMNS
 
@@ -31,7 +32,7 @@ RECORD_FIELDS = [
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    doc = F.try_parse_json("body")
+    doc = J.parse(F.col("body"))
     return pages.withColumn("_doc", doc).withColumn(
         "_data", F.try_variant_get("_doc", "$.response.data", "array<variant>")
     )
@@ -64,7 +65,7 @@ def pages_to_bronze(
         start = (as_of - timedelta(days=days_back)).replace(minute=0, second=0, microsecond=0)
         rows = rows.where(hour_period_ts("eia_period").between(ntz_literal(start), ntz_literal(end)))
     mapped = rows.join(
-        bounded_broadcast(grid_region_lookup(sites)), rows["region"] == F.col("eia_region"), "left"
+        grid_region_lookup(sites), rows["region"] == F.col("eia_region"), "left"
     ).drop("eia_region")
     return mapped.select(
         "page_id",

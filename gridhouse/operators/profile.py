@@ -48,7 +48,7 @@ def ingest_profile_approx(readings: DataFrame, reports: DataFrame, lg_config_k:
     coupons, so counts of a few hundred values come out exact, while large
     ones are estimated from partial sketches merged across tasks.
     """
-    return _profiles(readings, reports, lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)))
+    return _profiles(readings, reports, lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(c)), lg_config_k)))
 
 
 def late_arrivals(reports: DataFrame, billing: DataFrame) -> DataFrame:

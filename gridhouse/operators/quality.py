@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.functions import iso_instant_utc, ntz_literal, number_from_text
-from gridhouse.operators.dimension import bounded_broadcast
 from gridhouse.settings import (
     ENERGY_VALUE_MAX,
     ENERGY_VALUE_MIN,
@@ -77,7 +76,7 @@ def _keyed_suite(
     aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in critical]
     aggs += [F.count_if(cond).alias(f"_x_{name}") for name, cond in extra.items()]
     grouped = df.groupBy(*key).agg(*aggs)
-    allowed = bounded_broadcast(allowed_ids.select(F.col("facility_id").alias("_allowed_id")).distinct())
+    allowed = allowed_ids.select(F.col("facility_id").alias("_allowed_id")).distinct()
     return grouped.join(allowed, grouped["facility_id"] == allowed["_allowed_id"], "left").withColumn(
         "_bad_facility", F.col("_allowed_id").isNull()
     )

@@ -9,7 +9,6 @@ unique, no range can hold more than ``range_width`` rows.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridhouse.operators.dimension import bounded_broadcast
 
 
 def global_rank(df: DataFrame, key: str, range_width: int = 1 << 20, rank_col: str = "rank") -> DataFrame:
@@ -24,7 +23,7 @@ def global_rank(df: DataFrame, key: str, range_width: int = 1 << 20, rank_col: s
     inner = F.row_number().over(Window.partitionBy("_range").orderBy(key))
     ranked = with_range.withColumn("_inner", inner)
     return (
-        ranked.join(bounded_broadcast(offsets), "_range")
+        ranked.join(offsets, "_range")
         .withColumn(rank_col, (F.col("_offset") + F.col("_inner")).cast("bigint"))
         .drop("_range", "_offset", "_inner")
     )

@@ -9,7 +9,7 @@ from gridhouse.operators.billing import revenue_daily
 from gridhouse.operators.dimension import unknown_facilities
 from gridhouse.settings import DEFAULT_AS_OF
 from gridhouse.sources.sinks import publish, read_published, scratch
-from gridhouse.sources.tables import read_table
+from gridhouse.sources.tables import read_table, table_path
 from gridhouse.sources.workspace import run_dir
 
 
@@ -46,6 +46,8 @@ def quarantine_split_job(
 ) -> DataFrame:
     """Return Bronze energy rows that passed; append the rest to the quarantine table."""
     bronze = read_table(spark, source_dir, "grid_readings")
+    if "_is_valid" not in spark.read.parquet(table_path(source_dir, "grid_readings")).columns:
+        bronze = bronze.drop("_is_valid")
     clean, failed = quality.quarantine_split(bronze, as_of)
     root = output_root or run_dir(spark, "quarantine_split")
     if not failed.isEmpty():

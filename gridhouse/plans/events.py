@@ -75,6 +75,24 @@ def ticket_rejects_daily_job(spark: SparkSession, source_dir: str, secret: str =
     return ev.rejects_daily(admitted_tickets(spark, source_dir, secret))
 
 
+def publish_state(state: DataFrame, merged_keys: DataFrame, root: str, name: str) -> None:
+    """Publish a state table and the keys of all rows merged into it as one version.
+
+    Either both are visible or neither, so a run that stops in between is merged again, not lost.
+    """
+    rows = state.select(F.struct("*").alias("state"))
+    keys = merged_keys.select(F.struct("*").alias("merged"))
+    publish(rows.unionByName(keys, allowMissingColumns=True), root, name)
+
+
+def read_state(spark: SparkSession, root: str, name: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """The latest state and merged keys of ``publish_state``; None for both before the first."""
+    if latest_version(spark, root, name) is None:
+        return None, None
+    both = read_published(spark, root, name)
+    return both.where("state is not null").select("state.*"), both.where("merged is not null").select("merged.*")
+
+
 def upsert_ticket_state(root: str, admitted_batch: DataFrame) -> DataFrame:
     """Merge one batch of admitted calls into the ticket state under ``root``.
 
@@ -82,18 +100,13 @@ def upsert_ticket_state(root: str, admitted_batch: DataFrame) -> DataFrame:
     nothing; the merge itself is order-free (newest by time, then request id).
     """
     spark = admitted_batch.sparkSession
-    if latest_version(spark, root, "ticket_state") is None:
-        state, seen = None, None
-    else:
-        state = read_published(spark, root, "ticket_state")
-        seen = read_published(spark, root, "ticket_state_requests")
+    state, seen = read_state(spark, root, "ticket_state")
     fresh = admitted_batch if seen is None else admitted_batch.join(seen, "request_id", "left_anti")
     fresh = fresh.where((F.col("outcome") == "accepted") & (F.col("event_type") == "ticket_updated"))
     merged = ev.merge_ticket_state(state, ev.ticket_state_parts(fresh))
     ids = fresh.select("request_id")
-    publish(ids if seen is None else seen.unionByName(ids), root, "ticket_state_requests")
-    publish(merged, root, "ticket_state")
-    return read_published(spark, root, "ticket_state")
+    publish_state(merged, ids if seen is None else seen.unionByName(ids), root, "ticket_state")
+    return read_state(spark, root, "ticket_state")[0]
 
 
 def ticket_latest_state_job(
@@ -134,16 +147,12 @@ def upsert_rfi_state(root: str, rows: DataFrame) -> DataFrame:
     the same pages twice changes nothing.
     """
     spark = rows.sparkSession
-    if latest_version(spark, root, "rfi_state") is None:
-        state, seen = None, None
-    else:
-        state = read_published(spark, root, "rfi_state")
-        seen = read_published(spark, root, "rfi_state_elements")
+    state, seen = read_state(spark, root, "rfi_state")
     fresh = rows if seen is None else rows.join(seen, ["page_id", "position"], "left_anti")
     keys = fresh.select("page_id", "position")
-    publish(keys if seen is None else seen.unionByName(keys), root, "rfi_state_elements")
-    publish(ev.merge_rfi_state(state, ev.rfi_state_parts(fresh)), root, "rfi_state")
-    return read_published(spark, root, "rfi_state")
+    merged = ev.merge_rfi_state(state, ev.rfi_state_parts(fresh))
+    publish_state(merged, keys if seen is None else seen.unionByName(keys), root, "rfi_state")
+    return read_state(spark, root, "rfi_state")[0]
 
 
 def rfi_latest_state_job(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:

@@ -53,6 +53,3 @@ RFI_SOURCE = "procore"
 TICKET_EVENT_GRID_TYPE = "integration.freshdesk.ticket"
 ENVELOPE_DATA_VERSION = "1.0"
 UNKNOWN_SOURCE = "unknown"
-
-# Largest dimension (rows) that is ever shipped to every executor.
-BROADCAST_MAX_ROWS = 2_000_000

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridhouse.sources.schemas import schema_of
+from gridhouse.sources.workspace import path_exists
 
 
 def landed_table(folder: str, name: str) -> str:
@@ -25,6 +26,22 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, partition_by:
     )
 
 
+SOURCE_GROUPS = 16
+
+
+def by_source(events: DataFrame) -> DataFrame:
+    """Add the partition that events of one source share; any text can be a source, but not a folder name."""
+    return events.withColumn("source_group", F.pmod(F.xxhash64("source"), F.lit(SOURCE_GROUPS)).cast("int"))
+
+
+def read_batches(spark: SparkSession, path: str, table: str, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows that batches of ``table`` wrote to ``path``, with the schema of ``transform`` even if there are none."""
+    schema = transform(spark.createDataFrame([], schema_of(table))).schema
+    if path_exists(spark, path) is False:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def run_file_stream(
     spark: SparkSession,
     source_path: str,
