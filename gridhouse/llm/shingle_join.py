@@ -185,6 +185,23 @@ class _Comparison:
         return stored(self.spark, both.where(link("text_a", "text_b")).select("a", "b"), "links")
 
 
+def _likely_members(table: pa.Table, percent: int) -> pa.Table:
+    """The rows of a block whose bins allow a link to a set of another component in it."""
+    bins = [np.frombuffer(b, np.uint8).astype(np.int32) for b in table["bins"].to_pylist()]
+    n = min(map(len, bins))
+    counts = np.array([b.reshape(-1, n).sum(axis=0) for b in bins])
+    full = np.array([b.max() >= 255 for b in bins])
+    totals, component = counts.sum(axis=1), table["component"].to_numpy()
+    likely = np.zeros(len(bins), bool)
+    for k in range(len(bins) - 1):
+        most = np.minimum(counts[k], counts[k + 1 :]).sum(axis=1)
+        near = most * 100 >= (totals[k] + totals[k + 1 :] - most) * percent
+        near = (near | full[k] | full[k + 1 :]) & (component[k + 1 :] != component[k])
+        likely[k + 1 :] |= near
+        likely[k] |= near.any()
+    return table.select(["signature", "i", "j", "set_key"]).filter(pa.array(likely))
+
+
 def _link_block(table: pa.Table, size: int, percent: int) -> pa.Table:
     """Links that connect the linked sets of one block: from each to the first of its component."""
     table = table.sort_by("set_key")
@@ -219,7 +236,8 @@ def linked_sets(spark: SparkSession, docs: DataFrame, sets: DataFrame, size: int
 
     The least set with a signature is its pivot. Each set is first compared with the pivot that it shares most
     signatures with, which settles most groups of near copies with one row for each copy. Only groups that this leaves in several components are compared
-    further: small ones pair by pair, large ones in blocks inside tasks, which return spanning links only.
+    further: small ones pair by pair, large ones in blocks inside tasks, which return spanning links only and
+    leave out sets whose shingle counts rule out a link.
     """
     same = Window.partitionBy("signature")
     rows = _signature_rows(docs, size, percent)
@@ -247,8 +265,12 @@ def linked_sets(spark: SparkSession, docs: DataFrame, sets: DataFrame, size: int
     blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
     many = many.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    many = many.select("signature", "set_key", "own", others.alias("other"))
-    many = many.select("signature", "set_key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    many = many.select("signature", "set_key", "component", "own", others.alias("other"))
+    many = many.select("signature", "set_key", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    many = many.join(comparison.sets.select("set_key", "bins"), "set_key").groupBy("signature", "i", "j").applyInArrow(
+        lambda table: _likely_members(table, percent), "signature long, i int, j int, set_key long"
+    )
+    many = stored(spark, many, "likely-members")
     texts = comparison.texts(many.select("set_key").distinct())
     in_blocks = many.join(texts, "set_key").groupBy("signature", "i", "j").applyInArrow(
         lambda table: _link_block(table, size, percent), "a long, b long"
