@@ -235,29 +235,41 @@ def round_configurations(histogram: dict[int, int], solution: dict[tuple[int, ..
             plan[filling] += use
             left.subtract(dict.fromkeys(filling, 0) | {x: n * use for x, n in Counter(filling).items()})
         carried = min(carried - use, 1.0)
-    gaps: dict[int, list[list[int]]] = {}
-    sizes: list[int] = []
+    _best_fit(left, plan, capacity)
+    return plan
+
+
+def _best_fit(left: Counter, plan: Counter, capacity: int) -> None:
+    """Add sequences for the pieces in ``left`` to ``plan``: longest first, each in the least gap that has room.
+
+    Equal sequences are filled together, so the work depends on the number of lengths, not of pieces.
+    """
+    open_fillings: dict[int, Counter] = {}  # how many sequences have each filling, by the gap they leave
+    gaps: list[int] = []
     for length in sorted((x for x, n in left.items() if n > 0), reverse=True):
-        for _ in range(left[length]):
-            k = bisect_left(sizes, length)
-            if k < len(sizes):
-                gap = sizes[k]
-                filling = gaps[gap].pop()
-                if not gaps[gap]:
-                    del gaps[gap], sizes[k]
-            else:
-                gap, filling = capacity, []
-            filling.append(length)
-            if rest := gap - length:
-                if rest not in gaps:
-                    gaps[rest] = []
-                    insort(sizes, rest)
-                gaps[rest].append(filling)
+        n = left[length]
+        while n:
+            k = bisect_left(gaps, length)
+            gap = gaps[k] if k < len(gaps) else capacity
+            filling, times = open_fillings[gap].popitem() if k < len(gaps) else ((), n)
+            each = min(gap // length, n)
+            use = min(times, n // each)
+            if k < len(gaps):
+                if times > use:
+                    open_fillings[gap][filling] = times - use
+                elif not open_fillings[gap]:
+                    del open_fillings[gap], gaps[k]
+            n -= each * use
+            filling += (length,) * each
+            if rest := gap - each * length:
+                if rest not in open_fillings:
+                    open_fillings[rest] = Counter()
+                    insort(gaps, rest)
+                open_fillings[rest][filling] += use
             else:
-                plan[tuple(filling)] += 1
-    for fillings in gaps.values():
-        plan.update(tuple(filling) for filling in fillings)
-    return plan
+                plan[filling] += use
+    for fillings in open_fillings.values():
+        plan.update(fillings)
 
 
 def _slots(plan: Counter) -> tuple[np.ndarray, ...]:

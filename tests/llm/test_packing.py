@@ -61,3 +61,14 @@ def test_configurations_reach_the_least_number(histogram):
     assert pieces == Counter(histogram)
     least = {1025: 10, 1024: 4, 700: 21, 2047: 5}.get(next(iter(histogram), None), 0)
     assert sum(plan.values()) <= least
+
+
+def test_configurations_of_billions_of_pieces():
+    histogram = {length: 1_000_003 * (1 + length % 97) for length in range(3, 2048, 5)}
+    plan = round_configurations(histogram, solve_configurations(histogram, 2048), 2048)
+    pieces = Counter()
+    for filling, times in plan.items():
+        for length in filling:
+            pieces[length] += times
+    assert pieces == Counter(histogram)
+    assert sum(plan.values()) * 2048 <= 1.01 * sum(length * n for length, n in histogram.items())
