@@ -64,7 +64,7 @@ def test_configurations_reach_the_least_number(histogram):
 
 
 def test_configurations_of_billions_of_pieces():
-    histogram = {length: 1_000_003 * (1 + length % 97) for length in range(3, 2048, 5)}
+    histogram = {length: 10**12 // (length + 50) for length in range(1, 2048)}
     plan = round_configurations(histogram, solve_configurations(histogram, 2048), 2048)
     pieces = Counter()
     for filling, times in plan.items():
