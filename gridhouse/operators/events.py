@@ -74,7 +74,8 @@ def admit_tickets(requests: DataFrame, secret: bytes | str) -> DataFrame:
         .otherwise(F.lit("accepted"))
     )
     staged = requests.select("request_id", "received_at", text.alias("_text"), doc.alias("_doc"), outcome.alias("outcome"))
-    ticket = F.coalesce(J.value_at(F.col("_doc"), "$.freshdesk_webhook"), F.col("_doc"))
+    wrapped = J.value_at(F.col("_doc"), "$.freshdesk_webhook")
+    ticket = F.when(F.schema_of_variant(wrapped).startswith("OBJECT"), wrapped).otherwise(F.col("_doc"))
     tid = J.value_at(ticket, "$.ticket_id")
     fields = {
         "source": F.lit(TICKET_SOURCE),

@@ -138,13 +138,13 @@ def train_and_predict(
             ratios[s].append(maes[s] / base if base > 0 else (1.0 if maes[s] == 0 else float("inf")))
     worst = {s: max(r) for s, r in ratios.items() if r}
     shrink = min(worst, key=lambda s: (worst[s], s)) if worst else 0.0
-    model = None if shrink == 0.0 or train.isEmpty() else _pipeline().fit(train)
+    model = None if train.isEmpty() else _pipeline().fit(train)
     predicted = _with_residual(model, test).withColumn(PREDICTION, _prediction(shrink))
     out = predicted.select("facility_id", "date", F.col(LABEL).alias("actual"), F.col(PREDICTION).cast("double"))
     out = _materialized(out)
     rows.unpersist()
     info = {
-        "model": "persistence" if model is None else "linear_residual",
+        "model": "persistence" if model is None or shrink == 0.0 else "linear_residual",
         "shrink": shrink,
         "training_cutoff_date": str(holdout_start),
         "validation_block_starts": [str(d) for d in starts],

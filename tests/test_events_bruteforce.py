@@ -65,7 +65,7 @@ def _expected_ticket(row):
         return ("invalid_json",) + (None,) * 12
     if not isinstance(doc, dict):
         return ("invalid_json",) + (None,) * 12
-    t = doc["freshdesk_webhook"] if "freshdesk_webhook" in doc else doc
+    t = doc["freshdesk_webhook"] if isinstance(doc.get("freshdesk_webhook"), dict) else doc
     tid = _get(t, "ticket_id")
     updated = isinstance(t, dict) and "ticket_id" in t and not (tid is None or tid == "" or tid is False or (not isinstance(tid, (str, bool)) and isinstance(tid, (int, float)) and tid == 0))
     return (

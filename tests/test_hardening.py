@@ -47,3 +47,17 @@ def test_state_and_merged_keys_are_published_together(spark, out_dir):
     events.publish_state(state, keys, out_dir, "tickets")
     read, merged = events.read_state(spark, out_dir, "tickets")
     assert read.collect() == state.collect() and sorted(r.request_id for r in merged.collect()) == [1, 2]
+
+
+def test_a_ticket_wrapper_that_is_no_object_leaves_the_body_as_the_ticket(spark):
+    import hashlib
+    import hmac
+
+    from gridhouse.operators.events import admit_tickets
+
+    secret = "made-up-test-secret"
+    # Bodies made up for the test.
+    bodies = [b'{"freshdesk_webhook": null, "ticket_id": 7}', b'{"freshdesk_webhook": "x", "ticket_id": 7}', b'{"freshdesk_webhook": {"ticket_id": 7}}']
+    rows = [(i, None, bytearray(b), hmac.new(secret.encode(), b, hashlib.sha256).hexdigest()) for i, b in enumerate(bodies)]
+    calls = spark.createDataFrame(rows, "request_id long, received_at timestamp_ntz, body binary, signature string")
+    assert [r.ticket_id for r in admit_tickets(calls, secret).collect()] == ["7"] * 3
