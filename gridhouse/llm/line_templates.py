@@ -3,8 +3,9 @@
 Each line descends a tree of fixed depth: by its number of words, then by its leading words. In the leaf
 it has one template with every word that holds a digit generalised, and, if it is long enough, four more
 that each also generalise a quarter of the line after the leading words, so that variable fields such as
-names fall away too. A template that recurs in unrelated documents is boilerplate: its line stays in the
-first document that has it and is dropped from the others.
+names fall away too. In shorter lines the words that vary are generalised: those that fewer lines of the leaf
+have in that place. A template that recurs in unrelated documents is boilerplate: its line stays in the first
+document that has it and is dropped from the others.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from gridhouse.llm.wordhash import Words, has_digit, mix, split_words
 
 LEADING_WORDS = 2
 QUARTERS = 4
-MIN_WORDS = 3  # shorter lines have no template
+FEW_WORDS = 3  # shorter lines may recur by chance
 MIN_CONSTANT_WORDS = 8  # of a template with a generalised quarter
 LONG_LINE_WORDS = 20
 MIN_DOCUMENTS = 10
 MIN_DOCUMENTS_LONG = 3  # long lines don't recur by chance
+MIN_DOCUMENTS_WEAK = 30  # for lines of few words, and for short lines with generalised words
 _FIELD = np.uint64(0x3C2A3E)
-_ROWS = pa.schema([("row_key", pa.int64()), ("line", pa.int32()), ("template", pa.int64()), ("context", pa.int64()), ("is_long", pa.bool_())])
+_ROWS = pa.schema([("row_key", pa.int64()), ("line", pa.int32()), ("template", pa.int64()), ("context", pa.int64()), ("needed", pa.int32()), ("words", pa.list_(pa.int64()))])
 
 
 def _line_templates(words: Words, keys: np.ndarray) -> pa.RecordBatch:
@@ -44,8 +46,11 @@ def _line_templates(words: Words, keys: np.ndarray) -> pa.RecordBatch:
     place = np.arange(len(owner)) - np.repeat(first, length)
     rest = np.repeat(np.maximum(length - LEADING_WORDS, 1), length)
     part = np.where(place < LEADING_WORDS, 0, 1 + (place - LEADING_WORDS) * QUARTERS // rest)
-    tokens = np.where(has_digit(words), _FIELD, words.hashes)
-    tokens = mix(tokens + mix(place.astype(np.uint64)))
+    # A line of one or two numbers says nothing without them.
+    digits = has_digit(words)
+    only_numbers = np.logical_and.reduceat(digits, first) & (length < FEW_WORDS)
+    fields = np.where(digits & ~np.repeat(only_numbers, length), _FIELD, words.hashes)
+    tokens = mix(fields + mix(place.astype(np.uint64)))
     line_no = np.repeat(np.arange(len(first)), length)
     sums = np.zeros(len(first) * (QUARTERS + 1), np.uint64)
     cell = line_no * (QUARTERS + 1) + np.minimum(part, QUARTERS)
@@ -67,15 +72,20 @@ def _line_templates(words: Words, keys: np.ndarray) -> pa.RecordBatch:
 
     columns = []
     constant = length - (np.maximum(length - LEADING_WORDS, 1) + QUARTERS - 1) // QUARTERS
+    needed = np.select([length >= LONG_LINE_WORDS, length >= FEW_WORDS], [MIN_DOCUMENTS_LONG, MIN_DOCUMENTS], MIN_DOCUMENTS_WEAK)
+    short = (length >= FEW_WORDS) & (constant < MIN_CONSTANT_WORDS)
     for quarter in range(QUARTERS + 1):
         if quarter:
             use = constant >= MIN_CONSTANT_WORDS
             template = mix(sums.sum(axis=1, dtype=np.uint64) - sums[:, quarter] + mix(length.astype(np.uint64) * np.uint64(8) + np.uint64(quarter)))
         else:
-            use, template = length >= MIN_WORDS, whole
-        columns.append((keys[text[use]], line[use], template[use], context[use], length[use] >= LONG_LINE_WORDS))
-    key, line, template, context, is_long = (np.concatenate(x) for x in zip(*columns, strict=True))
-    return pa.record_batch([pa.array(key), pa.array(line, pa.int32()), pa.array(template.view(np.int64)), pa.array(context.view(np.int64)), pa.array(is_long)], schema=_ROWS)
+            use, template = np.ones(len(length), bool), whole
+        n_words = np.where(short, length, 0) * (quarter == 0)
+        columns.append((keys[text[use]], line[use], template[use], context[use], needed[use], n_words[use]))
+    key, line, template, context, needed, n_words = (np.concatenate(x) for x in zip(*columns, strict=True))
+    own_words = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_words)), pa.int32()), pa.array(fields[np.repeat(short, length)].view(np.int64)))
+    arrays = [pa.array(key), pa.array(line, pa.int32()), pa.array(template.view(np.int64)), pa.array(context.view(np.int64)), pa.array(needed, pa.int32()), own_words]
+    return pa.record_batch(arrays, schema=_ROWS)
 
 
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,28 +96,58 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield _line_templates(words, keys[words.first_row :])
 
 
+def _varied_templates(rows: DataFrame) -> DataFrame:
+    """(whole, template): for templates of short lines, those with the words that vary generalised.
+
+    Of a line's words, the ones that most lines of its leaf have in the same place are kept: any number of
+    them that is more than half. So all lines that differ only in their variable words share a template.
+    Leaves are taken with and without the leading words, which may vary themselves.
+    """
+    lines = rows.where("size(words) > 0").groupBy(F.col("template").alias("whole")).agg(F.count("*").alias("n"), F.first("words").alias("words"))
+    leaves = F.array(F.lit(0).cast("long"), F.xxhash64(F.slice("words", 1, LEADING_WORDS)))
+    words = lines.withColumns({"leaf": F.explode(leaves), "length": F.size("words")}).select("whole", "n", "leaf", "length", F.posexplode("words").alias("place", "word"))
+    spot = ["leaf", "length", "place", "word"]
+    common = words.groupBy(spot).agg(F.sum("n").alias("in_lines")).where(F.col("in_lines") >= MIN_DOCUMENTS_WEAK)
+    ranked = (
+        words.join(common, spot)
+        .groupBy("whole", "n", "leaf", "length")
+        .agg(F.reverse(F.array_sort(F.collect_list(F.struct("in_lines", "place", "word")))).alias("ranked"))
+        .where("2 * size(ranked) > length")
+    )
+    kept = F.sequence(F.expr("length div 2 + 1").cast("int"), F.least(F.size("ranked"), F.col("length") - 1))
+    constant = lambda k: F.array_sort(F.transform(F.slice("ranked", 1, k), lambda w: F.struct(w["place"], w["word"])))
+    templates = ranked.select("whole", "n", F.explode(F.transform(kept, lambda k: F.xxhash64("length", constant(k)))).alias("template")).distinct()
+    # One line that recurs as it is doesn't show that its words vary.
+    varied = templates.groupBy("template").agg(F.sum(F.least("n", F.lit(MIN_DOCUMENTS - 1))).alias("n")).where(F.col("n") >= MIN_DOCUMENTS_WEAK)
+    return templates.join(varied.select("template"), "template").select("whole", "template")
+
+
 def recurring_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """(row_key, lines): the numbers of the lines to drop from each text, for texts that have any.
 
     ``docs`` has doc_id and text; a row's key is a hash of both. A template recurs if documents with at
-    least ``MIN_DOCUMENTS`` (for long lines ``MIN_DOCUMENTS_LONG``) different contexts have it, so copies
-    of one document count once.
+    least ``MIN_DOCUMENTS`` different contexts have it (``MIN_DOCUMENTS_LONG`` for long lines, and
+    ``MIN_DOCUMENTS_WEAK`` for weak templates), so copies of one document count once.
     """
     keyed = docs.where("text is not null").select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    rows = stored(spark, keyed.mapInArrow(_templates, "row_key long, line int, template long, context long, is_long boolean"), "lines")
-    needed = F.when(F.col("is_long"), MIN_DOCUMENTS_LONG).otherwise(MIN_DOCUMENTS)
-    frequent = rows.groupBy("template", "is_long").agg(F.count("*").alias("n")).where(F.col("n") >= needed)
-    hits = rows.join(frequent.select("template"), "template")
+    columns = "row_key long, line int, template long, context long, needed int, words array<long>"
+    lines = stored(spark, keyed.mapInArrow(_templates, columns), "lines")
+    varied = stored(spark, _varied_templates(lines), "varied-templates")
+    short = lines.where("size(words) > 0").withColumnRenamed("template", "whole").join(varied, "whole")
+    rows = lines.drop("words").unionByName(short.withColumn("needed", F.lit(MIN_DOCUMENTS_WEAK)).drop("whole", "words"))
+    frequent = rows.groupBy("template", "needed").agg(F.count("*").alias("n")).where(F.col("n") >= F.col("needed"))
+    frequent = stored(spark, frequent.select("template"), "frequent-templates")
+    hits = rows.join(frequent, "template")
     recurring = (
-        hits.groupBy("template", "is_long", "context")
+        hits.groupBy("template", "needed", "context")
         .agg(F.min("row_key").alias("keeper"))
-        .groupBy("template", "is_long")
+        .groupBy("template", "needed")
         .agg(F.count("*").alias("n"), F.min("keeper").alias("keeper"))
-        .where(F.col("n") >= needed)
+        .where(F.col("n") >= F.col("needed"))
     )
     drops = hits.join(recurring.select("template", "keeper"), "template").where("row_key <> keeper")
     result = stored(spark, drops.groupBy("row_key").agg(F.collect_set("line").alias("lines")), "dropped-lines")
-    discard(spark, rows)
+    discard(spark, lines)
     return result
 
 

@@ -26,6 +26,21 @@ def test_templates_recur_with_other_fields(spark, documents):
     assert all(result[i].text == texts[i] and result[i].n_dropped == 0 for i in texts if i >= 100)
 
 
+def test_short_lines_recur(spark, documents):
+    names, groups = prose(3, 12, 5000), prose(4, 9, 5000)
+    rows = []
+    for k in range(60):
+        own = [" ".join(prose(2000 + 10 * k + j, 25)) for j in range(3)]
+        posted = f"Posted by {names[k % 12]} in {groups[k // 12 + k % 4]}"
+        rows.append((k, "\n".join([own[0], "Read more", own[1], posted, f"{names[k % 12]} wrote this {k}", str(k), own[2]])))
+    rows += [(100 + k, f"{' '.join(prose(5000 + k, 25))}\nSeldom seen\n{' '.join(prose(6000 + k, 5))}") for k in range(20)]
+    result = {r.doc_id: r for r in drop_recurring_lines(spark, documents(rows)).collect()}
+    kept = [line for k in range(60) for line in result[k].text.split("\n")]
+    assert [sum(start in line for line in kept) for start in ("Read more", "Posted by", "wrote this")] == [1, 1, 1]
+    assert all(str(k) in result[k].text.split("\n") for k in range(60))
+    assert all(result[100 + k].n_dropped == 0 for k in range(20))
+
+
 def test_clashing_columns_and_empty_table(spark, documents):
     docs = documents([(1, "a b c"), (1, "a b c")]).withColumn("n_lines", F.lit("x"))
     assert [r.n_lines for r in drop_recurring_lines(spark, docs).collect()] == [1, 1]
