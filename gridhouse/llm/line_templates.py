@@ -29,7 +29,7 @@ MIN_DOCUMENTS = 10
 MIN_DOCUMENTS_LONG = 3  # long lines don't recur by chance
 MIN_DOCUMENTS_WEAK = 30  # for lines of few words, and for short lines with generalised words
 _FIELD = np.uint64(0x3C2A3E)
-_ROWS = pa.schema([("row_key", pa.int64()), ("line", pa.int32()), ("template", pa.int64()), ("context", pa.int64()), ("needed", pa.int32()), ("words", pa.list_(pa.int64()))])
+_ROWS = pa.schema([("row_key", pa.int64()), ("line", pa.int32()), ("template", pa.int64()), ("text_key", pa.int64()), ("needed", pa.int32()), ("whole", pa.bool_()), ("words", pa.list_(pa.int64()))])
 
 
 def _line_templates(words: Words, keys: np.ndarray) -> pa.RecordBatch:
@@ -59,16 +59,11 @@ def _line_templates(words: Words, keys: np.ndarray) -> pa.RecordBatch:
     sums = sums.reshape(-1, QUARTERS + 1)
     whole = mix(sums.sum(axis=1, dtype=np.uint64) + mix(length.astype(np.uint64)))
 
-    # A document's context for a line: the least of its other lines. Copies of a document share it.
-    order = np.lexsort((whole, text))
-    begin = np.flatnonzero(np.append(True, text[order][1:] != text[order][:-1]))
-    least, runner = np.zeros(words.n_texts, np.uint64), np.zeros(words.n_texts, np.uint64)
-    least[text[order[begin]]] = whole[order[begin]]
-    others = whole != least[text]
-    at = np.flatnonzero(others[order])
-    seen, where = np.unique(text[order[at]], return_index=True)
-    runner[seen] = whole[order[at[where]]]
-    context = np.where(others, least[text], runner[text])
+    # Copies of a text have the same key, whatever their ids.
+    literal = mix(words.hashes + mix((line_of_word + 1).astype(np.uint64) * np.uint64(2**32) + place.astype(np.uint64)))
+    begin = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+    text_key = np.zeros(words.n_texts, np.uint64)
+    text_key[owner[begin]] = np.add.reduceat(literal, begin)
 
     columns = []
     constant = length - (np.maximum(length - LEADING_WORDS, 1) + QUARTERS - 1) // QUARTERS
@@ -81,10 +76,10 @@ def _line_templates(words: Words, keys: np.ndarray) -> pa.RecordBatch:
         else:
             use, template = np.ones(len(length), bool), whole
         n_words = np.where(short, length, 0) * (quarter == 0)
-        columns.append((keys[text[use]], line[use], template[use], context[use], needed[use], n_words[use]))
-    key, line, template, context, needed, n_words = (np.concatenate(x) for x in zip(*columns, strict=True))
+        columns.append((keys[text[use]], line[use], template[use], text_key[text[use]], needed[use], np.full(use.sum(), quarter == 0), n_words[use]))
+    key, line, template, text_key, needed, is_whole, n_words = (np.concatenate(x) for x in zip(*columns, strict=True))
     own_words = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_words)), pa.int32()), pa.array(fields[np.repeat(short, length)].view(np.int64)))
-    arrays = [pa.array(key), pa.array(line, pa.int32()), pa.array(template.view(np.int64)), pa.array(context.view(np.int64)), pa.array(needed, pa.int32()), own_words]
+    arrays = [pa.array(key), pa.array(line, pa.int32()), pa.array(template.view(np.int64)), pa.array(text_key.view(np.int64)), pa.array(needed, pa.int32()), pa.array(is_whole), own_words]
     return pa.record_batch(arrays, schema=_ROWS)
 
 
@@ -127,19 +122,22 @@ def recurring_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text; a row's key is a hash of both. A template recurs if documents with at
     least ``MIN_DOCUMENTS`` different contexts have it (``MIN_DOCUMENTS_LONG`` for long lines, and
-    ``MIN_DOCUMENTS_WEAK`` for weak templates), so copies of one document count once.
+    ``MIN_DOCUMENTS_WEAK`` for weak templates). The context of a text is one of its lines that don't recur, or
+    the whole text if all do, so copies of one document count once.
     """
     keyed = docs.where("text is not null").select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    columns = "row_key long, line int, template long, context long, needed int, words array<long>"
+    columns = "row_key long, line int, template long, text_key long, needed int, whole boolean, words array<long>"
     lines = stored(spark, keyed.mapInArrow(_templates, columns), "lines")
     varied = stored(spark, _varied_templates(lines), "varied-templates")
-    short = lines.where("size(words) > 0").withColumnRenamed("template", "whole").join(varied, "whole")
-    rows = lines.drop("words").unionByName(short.withColumn("needed", F.lit(MIN_DOCUMENTS_WEAK)).drop("whole", "words"))
+    short = lines.where("size(words) > 0").drop("whole").withColumnRenamed("template", "whole").join(varied, "whole")
+    rows = lines.drop("whole", "words").unionByName(short.withColumn("needed", F.lit(MIN_DOCUMENTS_WEAK)).drop("whole", "words"))
     frequent = rows.groupBy("template", "needed").agg(F.count("*").alias("n")).where(F.col("n") >= F.col("needed"))
     frequent = stored(spark, frequent.select("template"), "frequent-templates")
-    hits = rows.join(frequent, "template")
+    hits = stored(spark, rows.join(frequent, "template"), "frequent-lines")
+    own = lines.where("whole").join(hits.select("row_key", "line"), ["row_key", "line"], "left_anti").groupBy("row_key").agg(F.min("template").alias("own"))
     recurring = (
-        hits.groupBy("template", "needed", "context")
+        hits.join(own, "row_key", "left")
+        .groupBy("template", "needed", F.coalesce("own", "text_key").alias("context"))
         .agg(F.min("row_key").alias("keeper"))
         .groupBy("template", "needed")
         .agg(F.count("*").alias("n"), F.min("keeper").alias("keeper"))

@@ -41,6 +41,16 @@ def test_short_lines_recur(spark, documents):
     assert all(result[100 + k].n_dropped == 0 for k in range(20))
 
 
+def test_only_copies_count_once(spark, documents):
+    block = [" ".join(prose(7000 + j, 12)) for j in range(10)]
+    rows = [(k, "\n".join([*block, " ".join(prose(8000 + k, 15))])) for k in range(50)]
+    rows += [(100 + k, f"Printed for reader {k} today") for k in range(40)] + [(200 + k, "The same few words") for k in range(40)]
+    result = {r.doc_id: r for r in drop_recurring_lines(spark, documents(rows)).collect()}
+    assert sorted(result[k].n_dropped for k in range(50)) == [0] + [10] * 49
+    assert sorted(result[100 + k].n_dropped for k in range(40)) == [0] + [1] * 39
+    assert all(result[200 + k].n_dropped == 0 for k in range(40))
+
+
 def test_clashing_columns_and_empty_table(spark, documents):
     docs = documents([(1, "a b c"), (1, "a b c")]).withColumn("n_lines", F.lit("x"))
     assert [r.n_lines for r in drop_recurring_lines(spark, docs).collect()] == [1, 1]
