@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from gridhouse.llm.storage import stored
 
 WINDOW = 5
-STRIDE = 4  # documents are probed at every fourth word, items at every word
 MIN_SHARE = 0.6  # of an item's template words that a document must have in place
 BROADCAST_ROWS = 100_000  # most rows of ids and hashes that are sent to every executor
 
@@ -41,10 +40,10 @@ def _slots(text: Column) -> tuple[Column, Column]:
     )
 
 
-def _windows(words: Column, stride: int) -> Column:
-    """(at, window) of every ``stride``-th window of words; a shorter text is one window."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW, F.lit(0)), F.lit(stride))
-    return F.transform(starts, lambda k: F.struct(k.alias("at"), F.xxhash64(F.slice(words, k + 1, WINDOW)).alias("window")))
+def _windows(words: Column, length: Column) -> Column:
+    """(at, window) of every window of so many words; a shorter text is one window."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - length, F.lit(0)))
+    return F.transform(starts, lambda k: F.struct(k.alias("at"), F.xxhash64(F.slice(words, k + 1, length)).alias("window")))
 
 
 def _value(words: Column, at: Column, numbers: Column, names: Column) -> Column:
@@ -64,13 +63,16 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
     items = benchmark.where("text is not null").select("item_id", F.col("text").alias("_item"))
     items = items.withColumn("item_words", template_words(F.col("_item"))).where("size(item_words) > 0")
     item_windows = stored(
-        spark, items.select("item_id", F.inline(_windows(F.col("item_words"), 1)).alias("item_at", "window")).distinct(), "item-windows"
+        spark, items.select("item_id", F.inline(_windows(F.col("item_words"), F.least(F.size("item_words"), F.lit(WINDOW)))).alias("item_at", "window")).distinct(), "item-windows"
     )
     if item_windows.count() <= BROADCAST_ROWS:
         item_windows = F.broadcast(item_windows)
     keyed = docs.where("text is not null").select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
     probes = keyed.select("row_key", template_words(F.col("text")).alias("words"))
-    probes = probes.select("row_key", F.inline(_windows(F.col("words"), STRIDE)).alias("at", "window"))
+    # Items shorter than a window are looked for with windows of their own length.
+    short = [r.n for r in items.select(F.size("item_words").alias("n")).where(F.col("n") < WINDOW).distinct().collect()]
+    windows = [_windows(F.col("words"), F.lit(n)) for n in (WINDOW, *short)]
+    probes = probes.select("row_key", F.inline(F.concat(*windows)).alias("at", "window"))
     found = probes.join(item_windows, "window").select("row_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
     candidates = stored(spark, found.distinct(), "leak-candidates")
     if candidates.count() <= BROADCAST_ROWS:

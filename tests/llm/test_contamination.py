@@ -23,6 +23,14 @@ def test_finds_verbatim_and_changed_items(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 6, 7, 8, 9] and kept.columns == docs.columns
 
 
+def test_finds_short_items_at_every_place(spark, documents):
+    texts = [" ".join(prose(20 + n, n)) for n in (2, 4, 5, 6, 7)]
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    rows = [(10 * i + k, " ".join([*prose(50, 20 + k), text, *prose(60, 20)])) for i, text in enumerate(texts) for k in range(4)]
+    found = {(r.doc_id, r.item_id) for r in find_leaks(spark, documents(rows), benchmark).collect()}
+    assert found >= {(10 * i + k, i) for i in range(5) for k in range(4)}
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert drop_leaks(spark, documents([(1, "a b c d e f")]), none).count() == 1
