@@ -11,6 +11,7 @@ import hashlib
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate, takewhile
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -55,17 +56,16 @@ def linked_spans(text: str, base: list[Span]) -> list[Span]:
     others = [(m.start(), kind, m.end()) for kind, p in ((4, _IDENTIFIER), (5, _ENDPOINT)) for m in p.finditer(text) if free(*m.span())]
     partners = sorted(others + [s for s in base if s[1] == 1])
     breaks = [m.start() for m in re.finditer(r"\n\s*\n", text)]
+    reach = list(accumulate((end for _, _, end in partners), max))  # where the partners up to each one end
+    in_scope = lambda a, b: b - a <= SCOPE and bisect_left(breaks, a) == bisect_left(breaks, max(a, b))
     linked = set()
     for start, kind, end in secret_like:
-        # The nearest partner on each side tells whether the secret's interval meets any.
         at = bisect_left(partners, (start,))
-        for k in (at - 1, at):
-            if 0 <= k < len(partners):
-                a, _, b = partners[k]
-                gap = (min(b, end), max(a, start))
-                same = bisect_left(breaks, gap[0]) == bisect_left(breaks, gap[1])
-                if gap[1] - gap[0] <= SCOPE and same:
-                    linked.update({(start, kind, end), partners[k]})
+        before = takewhile(lambda k: in_scope(min(reach[k], start), start), range(at - 1, -1, -1))
+        after = takewhile(lambda k: in_scope(end, partners[k][0]), range(at, len(partners)))
+        near = [partners[k] for k in before if in_scope(min(partners[k][2], start), start)] + [partners[k] for k in after]
+        if near:
+            linked.update({(start, kind, end), *near})
     return sorted(linked - set(base))
 
 
