@@ -2,7 +2,8 @@
 
 Numbers, units and names become typed placeholders, so a question asked again with other values keeps its
 template. Windows of template words are joined by hash to find where an item may stand in a document; the
-alignment is then checked word by word, and a placeholder value that the item repeats must repeat there too.
+alignment is then checked word by word, where words put in or left out may shift the rest a little, and a
+placeholder value that the item repeats must repeat there too.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from gridhouse.llm.storage import stored
 
 WINDOW = 5
 MIN_SHARE = 0.6  # of an item's template words that a document must have in place
+NEAR = 8  # words by which parts of one item may be shifted against each other
 BROADCAST_ROWS = 100_000  # most rows of ids and hashes that are sent to every executor
 
 #: Units that may follow a number.
@@ -21,13 +23,19 @@ UNITS = (
     "(?:kilo)?met(?:er|re)s?|kilograms?|degrees?|mph|kmh|kw|kwh|w|v"
 )
 _NUMBER = r"(?<![\p{L}\p{N}])\d+(?:[.,:/]\d+)*"
-#: Capitalised words inside a sentence.
-_NAME = r"(?<=[\p{Ll}\p{N},;]\s)\p{Lu}\p{Ll}+(?:\s\p{Lu}\p{Ll}+)*"
+#: Words that often begin a sentence and are no names.
+_OPENERS = (
+    "The|An?|If|In|On|At|By|To|Of|For|From|With|And|But|Or|So|Then|When|While|After|Before|How|What|Which|Who|Where|Why|"
+    "He|She|It|They|We|You|His|Her|Its|Their|This|That|These|Those|There|Each|Every|All|Some|Is|Are|Does|Do|Did|Can|Find|Given|Let"
+)
+_CAPITALISED = rf"(?!(?:{_OPENERS})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}+"
+#: Capitalised words, also at the start of a sentence.
+_NAME = rf"(?<![\p{{L}}\p{{N}}]){_CAPITALISED}(?:\s{_CAPITALISED})*"
 
 
-def template_words(text: Column) -> Column:
-    """Lower-cased words of a text, with ``<n>``, ``<u>`` and ``<p>`` for numbers, their units, and names."""
-    marked = F.regexp_replace(F.regexp_replace(text, _NAME, "<p>"), _NUMBER, "<n>")
+def template_words(text: Column, names: bool = True) -> Column:
+    """Lower-cased words of a text, with ``<n>``, ``<u>`` and ``<p>`` for numbers, their units, and ``names``."""
+    marked = F.regexp_replace(F.regexp_replace(text, _NAME, "<p>") if names else text, _NUMBER, "<n>")
     marked = F.regexp_replace(marked, rf"<n>\s?(?i:{UNITS})(?![\p{{L}}\p{{N}}])", "<n> <u>")
     return F.array_remove(F.split(F.lower(marked), r"[^\p{L}\p{N}<>]+"), "")
 
@@ -53,6 +61,14 @@ def _value(words: Column, at: Column, numbers: Column, names: Column) -> Column:
     return F.when(word == "<n>", F.get(numbers, nth("<n>"))).when(word == "<p>", F.lower(F.get(names, nth("<p>"))))
 
 
+def _best_shift(k: Column) -> Column:
+    """Of the shifts near a row's own, the one under which the item's word at a position and those around it fit best; null if its word fits none."""
+    fits = lambda at, shift: F.coalesce(F.get("item_words", at) == F.get("words", at + shift), F.lit(False))
+    around = lambda shift: sum((fits(k + d, shift).cast("int") for d in (-2, -1, 1, 2)), F.lit(0))
+    usable = F.filter("near", lambda shift: fits(k, shift))
+    return F.array_max(F.transform(usable, lambda shift: F.struct(around(shift).alias("around"), (-F.abs(shift - F.col("shift"))).alias("close"), shift.alias("shift"))))["shift"]
+
+
 def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(row_key, doc_id, item_id, share) for each benchmark item that stands in a document.
 
@@ -61,9 +77,11 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
     nothing, repeated rows give one result, and an item shorter than a window needs all of its words.
     """
     items = benchmark.where("text is not null").select("item_id", F.col("text").alias("_item"))
-    items = items.withColumn("item_words", template_words(F.col("_item"))).where("size(item_words) > 0")
+    # Documents in capitals or small letters show no names, so items are looked for without that mark too.
+    forms = F.array_distinct(F.array(template_words(F.col("_item")), template_words(F.col("_item"), names=False)))
+    items = items.select("*", F.posexplode(forms).alias("form", "item_words")).where("size(item_words) > 0")
     item_windows = stored(
-        spark, items.select("item_id", F.inline(_windows(F.col("item_words"), F.least(F.size("item_words"), F.lit(WINDOW)))).alias("item_at", "window")).distinct(), "item-windows"
+        spark, items.select("item_id", "form", F.inline(_windows(F.col("item_words"), F.least(F.size("item_words"), F.lit(WINDOW)))).alias("item_at", "window")).distinct(), "item-windows"
     )
     if item_windows.count() <= BROADCAST_ROWS:
         item_windows = F.broadcast(item_windows)
@@ -73,22 +91,23 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
     short = [r.n for r in items.select(F.size("item_words").alias("n")).where(F.col("n") < WINDOW).distinct().collect()]
     windows = [_windows(F.col("words"), F.lit(n)) for n in (WINDOW, *short)]
     probes = probes.select("row_key", F.inline(F.concat(*windows)).alias("at", "window"))
-    found = probes.join(item_windows, "window").select("row_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-    candidates = stored(spark, found.distinct(), "leak-candidates")
+    found = probes.join(item_windows, "window").select("row_key", "item_id", "form", (F.col("at") - F.col("item_at")).alias("shift"))
+    candidates = stored(spark, found.groupBy("row_key", "item_id", "form").agg(F.collect_set("shift").alias("shifts")), "leak-candidates")
     if candidates.count() <= BROADCAST_ROWS:
         candidates = F.broadcast(candidates)
 
     numbers, names = _slots(F.col("text"))
     item_numbers, item_names = _slots(F.col("_item"))
     rows = keyed.join(candidates, "row_key").withColumns({"words": template_words(F.col("text")), "numbers": numbers, "names": names})
-    rows = rows.join(items.withColumns({"item_numbers": item_numbers, "item_names": item_names}), "item_id")
+    rows = rows.join(items.withColumns({"item_numbers": item_numbers, "item_names": item_names}), ["item_id", "form"])
+    rows = rows.withColumn("shift", F.explode("shifts")).withColumn("near", F.filter("shifts", lambda s: F.abs(s - F.col("shift")) <= NEAR))
     places = F.sequence(F.lit(0), F.size("item_words") - 1)
-    in_place = F.filter(places, lambda k: F.get("item_words", k) == F.get("words", k + F.col("shift")))
+    in_place = F.filter(F.transform(places, lambda k: F.struct(k.alias("k"), _best_shift(k).alias("shift"))), lambda x: x["shift"].isNotNull())
     pairs = F.transform(
-        F.filter("in_place", lambda k: F.get("item_words", k).isin("<n>", "<p>")),
-        lambda k: F.struct(
-            _value(F.col("item_words"), k, F.col("item_numbers"), F.col("item_names")).alias("item"),
-            _value(F.col("words"), k + F.col("shift"), F.col("numbers"), F.col("names")).alias("doc"),
+        F.filter("in_place", lambda x: F.get("item_words", x["k"]).isin("<n>", "<p>")),
+        lambda x: F.struct(
+            _value(F.col("item_words"), x["k"], F.col("item_numbers"), F.col("item_names")).alias("item"),
+            _value(F.col("words"), x["k"] + x["shift"], F.col("numbers"), F.col("names")).alias("doc"),
         ),
     )
     rows = rows.withColumn("in_place", in_place)

@@ -23,6 +23,17 @@ def test_finds_verbatim_and_changed_items(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 6, 7, 8, 9] and kept.columns == docs.columns
 
 
+def test_finds_items_with_shifted_parts(spark, documents):
+    words = prose(30, 20)
+    story = "Tom buys 3 red pens. Tom sells 2 old books. Tom finds 7 new coins."
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, story)], "item_id long, text string")
+    split = " ".join([*words[:10], "inserted", *words[10:]])
+    other = story.replace("Tom", "Mary Ann").replace("3", "5")
+    rows = [(1, f"{' '.join(prose(31, 30))} {split} {' '.join(prose(32, 30))}"), (2, f"so it goes. {other}"), (3, story.upper()), (4, " ".join(words[:10]))]
+    found = {(r.doc_id, r.item_id): r.share for r in find_leaks(spark, documents(rows), benchmark).collect()}
+    assert found == {(1, 1): 1, (2, 2): 1, (3, 2): 1}
+
+
 def test_finds_short_items_at_every_place(spark, documents):
     texts = [" ".join(prose(20 + n, n)) for n in (2, 4, 5, 6, 7)]
     benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
