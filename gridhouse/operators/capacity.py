@@ -38,11 +38,12 @@ def csv_bronze(
     business_columns: list[str],
     as_of: datetime,
     file_col: str = "source_file",
+    other_columns: tuple[str, ...] = ("ingest_seq",),
 ) -> DataFrame:
     """Bronze CSV rows: business columns unchanged plus file, system, batch and row-hash audit columns."""
     batch = f"csv_{as_of:%Y%m%d_%H%M%S}"
     return rows.select(
-        "ingest_seq",
+        *other_columns,
         *business_columns,
         F.col(file_col).alias("_source_file"),
         F.lit(CSV_SOURCE_SYSTEM).alias("_source_system"),

@@ -15,7 +15,7 @@ CAPACITY_STREAM_COLUMNS = ["ingest_seq", *CAPACITY_CSV_COLUMNS, "_source_file",
 
 
 def capacity_export_stream(
-    spark: SparkSession, landing: str, root: str, as_of: datetime = DEFAULT_AS_OF, max_files_per_trigger: int = 1
+    spark: SparkSession, landing: str, root: str, as_of: datetime = DEFAULT_AS_OF, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Append landed capacity export rows to Bronze capacity; resumable from ``root``'s checkpoint."""
     path = f"{root}/bronze_capacity"
@@ -28,7 +28,7 @@ def capacity_export_stream(
 
 
 def energy_page_stream(
-    spark: SparkSession, landing: str, sites: DataFrame, root: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing: str, sites: DataFrame, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Turn landed energy pages into Bronze energy rows as they arrive; bad pages to rejects."""
     bronze_path = f"{root}/bronze_energy"
@@ -48,7 +48,7 @@ def ticket_webhook_stream(
     secret: bytes | str,
     root: str,
     as_of: datetime = DEFAULT_AS_OF,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Admit landed webhook calls: accepted tickets to Bronze and the outbox, the rest to rejects."""
 
@@ -69,7 +69,7 @@ def ticket_webhook_stream(
     return admissions.select(*ev.TICKET_INGEST_COLUMNS)
 
 
-def queue_drain_stream(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def queue_drain_stream(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain queue messages into Bronze by source and micro-batch; unparseable messages to rejects."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -82,7 +82,7 @@ def queue_drain_stream(spark: SparkSession, landing: str, root: str, max_files_p
     return events.select("message_id", "source", "event_type", "payload")
 
 
-def event_push_stream(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def event_push_stream(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Unwrap landed event pushes into Bronze by each envelope's own source; bad pushes to rejects."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
