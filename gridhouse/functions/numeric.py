@@ -25,17 +25,17 @@ _EXACT_BELOW = 1e15
 def exact_sum(c, over: WindowSpec | None = None) -> Column:
     """Sum of a numeric column that doesn't depend on the order of its rows.
 
-    Values below 1e15 are added as DECIMAL with ten decimals; larger ones, which leave no room for them, are
-    added as DOUBLE, so no value makes the sum fail.
+    Values below 1e15 are added as DECIMAL with ten decimals, and what those leave of a value as DOUBLE; larger
+    values, which leave no room for decimals, are added as DOUBLE, so no value makes the sum fail.
     """
     c = (F.col(c) if isinstance(c, str) else c).cast("double")
     small = F.abs(c) < _EXACT_BELOW
-    exact = F.sum(F.when(small, c).cast("decimal(38,10)"))
-    large = F.sum(F.when(~small, c))
+    ten_decimals = F.when(small, c).cast("decimal(38,10)")
+    exact = F.sum(ten_decimals)
+    rest = F.sum(F.when(small, c - ten_decimals.cast("double")).otherwise(c))
     if over is not None:
-        exact, large = exact.over(over), large.over(over)
-    exact = exact.cast("double")
-    return F.when(large.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + large)
+        exact, rest = exact.over(over), rest.over(over)
+    return F.when(rest.isNull(), F.lit(None).cast("double")).otherwise(F.coalesce(exact.cast("double"), F.lit(0.0)) + rest)
 
 
 def exact_mean(c) -> Column:
