@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridhouse.llm import contamination, credentials, line_templates, packing, page_text, quality, shingle_join, surrogates, url_filter, vector_dedup
+from gridhouse.llm import contamination, credentials, lexical_search, line_templates, packing, page_text, quality, shingle_join, surrogates, url_filter, vector_dedup
 
 QUALITY_THRESHOLD = 0.3
 #: Verdicts for hosts, their subdomains and path beginnings; the longest that fits counts.
@@ -87,3 +87,8 @@ def documents_with_surrogates(spark: SparkSession, folder: str, key: str = "surr
     """Every document with its personal data replaced; pass a secret ``key`` in production."""
     docs = surrogates.replace_personal_data(spark, _table(spark, folder, "documents"), key)
     return docs.select("doc_id", "text", "n_entities")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that best match the words of each benchmark item."""
+    return lexical_search.search_documents(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
