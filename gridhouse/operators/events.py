@@ -7,7 +7,7 @@ expressions, so a malformed payload becomes a rejected row, never an error.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridhouse.functions import hmac_sha256_hex, iso_instant_utc, round_half_even, safe_ratio
@@ -133,11 +133,10 @@ def rejects_daily(admitted: DataFrame) -> DataFrame:
     return per_day.select("received_date", "outcome", "calls", share.alias("share_pct"))
 
 
-def ticket_state_parts(admitted: DataFrame) -> DataFrame:
-    """Per ticket: the newest update (partial, mergeable), update calls and first receipt."""
-    updates = admitted.where((F.col("outcome") == "accepted") & (F.col("event_type") == "ticket_updated"))
+def newest_ticket_update() -> Column:
+    """Aggregate: a ticket's current fields, by update time, then request id."""
     ts = iso_instant_utc("updated_at")
-    newest = F.max(
+    return F.max(
         F.struct(
             ts.isNotNull().alias("_parsed"),
             ts.alias("updated_at"),
@@ -145,8 +144,13 @@ def ticket_state_parts(admitted: DataFrame) -> DataFrame:
             "status", "priority", "subject", "agent_email", "group_name",
         )
     )
+
+
+def ticket_state_parts(admitted: DataFrame) -> DataFrame:
+    """Per ticket: the newest update (partial, mergeable), update calls and first receipt."""
+    updates = admitted.where((F.col("outcome") == "accepted") & (F.col("event_type") == "ticket_updated"))
     return updates.groupBy("ticket_id").agg(
-        newest.alias("_current"),
+        newest_ticket_update().alias("_current"),
         F.count(F.lit(1)).alias("update_calls"),
         F.min("received_at").alias("first_received"),
     )
@@ -176,8 +180,27 @@ def ticket_state_view(state: DataFrame) -> DataFrame:
     )
 
 
-def rfi_elements(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(normalized object elements of good pages, rejected pages with a reason)."""
+def ticket_resolution_times(admitted: DataFrame) -> DataFrame:
+    """Per ticket: when it was opened and first resolved, the hours between, and its current priority and group.
+
+    Minima and the newest update don't depend on the order of calls or on repeats.
+    """
+    updates = admitted.where((F.col("outcome") == "accepted") & (F.col("event_type") == "ticket_updated"))
+    done = F.col("status").isin("resolved", "closed")
+    times = updates.groupBy("ticket_id").agg(
+        F.min(iso_instant_utc("created_at")).alias("opened_at"),
+        F.min(F.when(done, iso_instant_utc("updated_at"))).alias("resolved_at"),
+        newest_ticket_update().alias("_current"),
+    )
+    hours = F.timestamp_diff("MICROSECOND", F.col("opened_at"), F.col("resolved_at")) / F.lit(3.6e9)
+    return times.select("ticket_id", "opened_at", "resolved_at", hours.alias("hours_to_resolve"), "_current.priority", "_current.group_name")
+
+
+def rfi_elements(pages: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(normalized object elements of good pages, rejected pages with a reason).
+
+    Page columns named in ``carry`` are passed through to the elements.
+    """
     doc = J.parse(F.col("body"))
     staged = pages.withColumn("_doc", doc).withColumn("_items", F.try_variant_get("_doc", "$", "array<variant>"))
     rejects = staged.where(F.col("_items").isNull()).select(
@@ -186,7 +209,7 @@ def rfi_elements(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
         "body",
     )
     elements = staged.where(F.col("_items").isNotNull()).select(
-        "page_id", "company_id", "polled_at", F.posexplode("_items").alias("position", "_e")
+        "page_id", "company_id", "polled_at", *carry, F.posexplode("_items").alias("position", "_e")
     )
     objects = elements.where(F.try_variant_get("_e", "$", "map<string,variant>").isNotNull())
     rows = objects.select(
@@ -197,6 +220,7 @@ def rfi_elements(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
         "company_id",
         *[J.text_or_empty(F.col("_e"), path).alias(name) for name, path in RFI_PATHS],
         "polled_at",
+        *carry,
     )
     return rows, rejects
 

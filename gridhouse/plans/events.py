@@ -11,6 +11,7 @@ from gridhouse.settings import DEFAULT_AS_OF, TICKET_SOURCE
 from gridhouse.sources.sinks import latest_version, publish, read_published
 from gridhouse.sources.tables import read_table
 from gridhouse.sources.workspace import path_exists, run_dir
+from gridhouse.streaming import event_hub
 from gridhouse.streaming import ingest as streams
 from gridhouse.streaming.runner import landed_table
 
@@ -118,6 +119,24 @@ def ticket_latest_state_job(
     return ev.ticket_state_view(state)
 
 
+def ticket_resolution_times_job(spark: SparkSession, source_dir: str, secret: str = WEBHOOK_SECRET) -> DataFrame:
+    """When each ticket was opened and first resolved."""
+    return ev.ticket_resolution_times(admitted_tickets(spark, source_dir, secret))
+
+
+def event_hub_run_job(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    secret: str = WEBHOOK_SECRET,
+    output_root: str | None = None,
+) -> DataFrame:
+    """Take in what all four feeds landed since the last run, and count the events of the one store they share."""
+    root = _root(spark, "event_hub_run", output_root)
+    event_hub.drain_feeds(spark, lambda table: landed_table(source_dir, table), root, secret, as_of)
+    return event_hub.stored_events(spark, root).groupBy("feed", "source", "event_type").agg(F.count("*").alias("total_records"))
+
+
 def rfi_poll_to_queue_job(
     spark: SparkSession,
     source_dir: str,
@@ -140,6 +159,40 @@ def rfi_poll_to_queue_job(
     return queued.select(*ev.RFI_COLUMNS)
 
 
+def rfi_project_poll_job(
+    spark: SparkSession,
+    source_dir: str,
+    project_ids: tuple[str, ...] = ("PRJ-0000001", "PRJ-0000002", "PRJ-0009999"),
+    lookback_hours: float = 1.0,
+    as_of: datetime = DEFAULT_AS_OF,
+    output_root: str | None = None,
+) -> DataFrame:
+    """Poll only the given projects: queue their updated RFIs, set bad pages aside, and count both per project.
+
+    Only pages of these projects are read. Polling the same pages again queues nothing twice.
+    """
+    asked = sorted(set(project_ids))
+    pages = read_table(spark, source_dir, "rfi_pages").where(F.col("project_id").isin(asked)).withColumn("asked_project", F.col("project_id"))
+    root = _root(spark, "rfi_project_poll", output_root)
+    rows, rejects = ev.rfi_elements(pages, carry=("asked_project",))
+    publish(ev.rfi_updates_in_lookback(rows, lookback_hours), root, "rfi_events")
+    publish(rejects, root, "rfi_rejects")
+    queued, rejected = read_published(spark, root, "rfi_events"), read_published(spark, root, "rfi_rejects")
+    append_new_keys(ev.rfi_queue_messages(queued, as_of), f"{root}/queue", ["page_id", "position"])
+
+    projects = spark.createDataFrame([(p,) for p in asked], "project_id string")
+    results = [
+        pages.groupBy("project_id").agg(F.count("*").alias("pages")),
+        rejected.groupBy("project_id").agg(F.count("*").alias("failed_pages")),
+        queued.groupBy(F.col("asked_project").alias("project_id")).agg(
+            F.count("*").alias("queued_events"), F.count_distinct(F.when(F.col("rfi_id") != "", F.col("rfi_id"))).alias("queued_rfis")
+        ),
+    ]
+    for result in results:
+        projects = projects.join(result, "project_id", "left")
+    return projects.na.fill(0)
+
+
 def upsert_rfi_state(root: str, rows: DataFrame) -> DataFrame:
     """Merge normalized RFI elements into the RFI state under ``root``.
 
