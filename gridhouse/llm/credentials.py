@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import accumulate, takewhile
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -56,16 +56,17 @@ def linked_spans(text: str, base: list[Span]) -> list[Span]:
     others = [(m.start(), kind, m.end()) for kind, p in ((4, _IDENTIFIER), (5, _ENDPOINT)) for m in p.finditer(text) if free(*m.span())]
     partners = sorted(others + [s for s in base if s[1] == 1])
     breaks = [m.start() for m in re.finditer(r"\n\s*\n", text)]
-    reach = list(accumulate((end for _, _, end in partners), max))  # where the partners up to each one end
-    in_scope = lambda a, b: b - a <= SCOPE and bisect_left(breaks, a) == bisect_left(breaks, max(a, b))
+    in_scope = lambda a, b: b - a <= SCOPE and bisect_left(breaks, a) == bisect_left(breaks, b)
     linked = set()
-    for start, kind, end in secret_like:
-        at = bisect_left(partners, (start,))
-        before = takewhile(lambda k: in_scope(min(reach[k], start), start), range(at - 1, -1, -1))
-        after = takewhile(lambda k: in_scope(end, partners[k][0]), range(at, len(partners)))
-        near = [partners[k] for k in before if in_scope(min(partners[k][2], start), start)] + [partners[k] for k in after]
-        if near:
-            linked.update({(start, kind, end), *near})
+    # A span is linked if the nearest counterpart before or after it is in scope, so one look to each side is enough.
+    for spans, counterparts, find in ((secret_like, partners, bisect_left), (partners, secret_like, bisect_right)):
+        starts = [start for start, _, _ in counterparts]
+        reach = list(accumulate((end for _, _, end in counterparts), max))
+        for start, kind, end in spans:
+            at = find(starts, start)
+            before = at > 0 and in_scope(min(reach[at - 1], start), start)
+            if before or (at < len(starts) and in_scope(min(end, starts[at]), starts[at])):
+                linked.add((start, kind, end))
     return sorted(linked - set(base))
 
 
