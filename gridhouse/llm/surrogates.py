@@ -84,8 +84,10 @@ def _surrogate(value: Column, kind: Column, turn: Column, key: str) -> Column:
     domain = F.substring_index(value, "@", -1)
     top = F.length(F.substring_index(domain, ".", -1))
     host = domain.substr(F.lit(1), F.length(domain) - top)
+    # Short addresses may all be taken, so from the third redraw on each adds a letter.
+    longer = F.translate(F.left(digest, F.greatest(turn - 2, F.lit(0))), "0123456789", "ghijklmnop")
     email = F.concat(
-        _same_form(F.substring_index(value, "@", 1), digest, F.lit(0)), F.lit("@"),
+        _same_form(F.substring_index(value, "@", 1), digest, F.lit(0)), longer, F.lit("@"),
         _same_form(host, _digest(key, F.lit("host"), domain), F.lit(0)), F.substring_index(domain, ".", -1),
     )
     ip = F.concat_ws(".", *((_draw(digest, k, 254) + 1).cast("string") for k in range(4)))

@@ -32,3 +32,10 @@ def test_key_and_collisions(spark, documents):
     assert len({t.split(" ")[0] for t in texts}) == 1000 and len({t.split(" ")[-1] for t in texts}) == 1000
     assert set(texts) != {r.text for r in replace_personal_data(spark, docs, "two").collect()}
     assert replace_personal_data(spark, documents([]), "one").count() == 0
+
+
+def test_every_short_address_is_taken(spark, documents):
+    addresses = [f"{a}@{b}.co" for a in range(10) for b in range(10)]
+    result = [r.text for r in replace_personal_data(spark, documents(enumerate(addresses)), "k").collect()]
+    assert len(set(result)) == 100 and not set(result) & set(addresses)
+    assert all(re.fullmatch(r"\d[a-p]*@\d\.co", t) for t in result)
