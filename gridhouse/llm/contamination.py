@@ -3,7 +3,8 @@
 Numbers, units and names become typed placeholders, so a question asked again with other values keeps its
 template. Windows of template words are joined by hash to find where an item may stand in a document; the
 alignment is then checked word by word, where words put in or left out may shift the rest a little, and a
-placeholder value that the item repeats must repeat there too.
+placeholder value that the item repeats must repeat there too. Placeholders alone show nothing: a window needs
+a word of the item's own, and enough of the words that are no numbers must be found as well.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,11 @@ def template_words(text: Column, names: bool = True) -> Column:
     return F.array_remove(F.split(F.lower(marked), r"[^\p{L}\p{N}<>]+"), "")
 
 
+def _without(words: Column, *marks: str) -> Column:
+    """The words that are none of these placeholders."""
+    return F.filter(words, lambda w: ~w.isin(*marks))
+
+
 def _slots(text: Column) -> tuple[Column, Column]:
     """Values of the numbers and of the names of a text, in order."""
     return (
@@ -62,11 +68,11 @@ def _value(words: Column, at: Column, numbers: Column, names: Column) -> Column:
 
 
 def _best_shift(k: Column) -> Column:
-    """Of the shifts near a row's own, the one under which the item's word at a position and those around it fit best; null if its word fits none."""
+    """Of a row's shifts, the one under which the item's word at a position and those around it fit best; null if its word fits none."""
     fits = lambda at, shift: F.coalesce(F.get("item_words", at) == F.get("words", at + shift), F.lit(False))
     around = lambda shift: sum((fits(k + d, shift).cast("int") for d in (-2, -1, 1, 2)), F.lit(0))
     usable = F.filter("near", lambda shift: fits(k, shift))
-    return F.array_max(F.transform(usable, lambda shift: F.struct(around(shift).alias("around"), (-F.abs(shift - F.col("shift"))).alias("close"), shift.alias("shift"))))["shift"]
+    return F.array_max(F.transform(usable, lambda shift: F.struct(around(shift).alias("around"), (-F.abs(shift - F.get("near", F.size("near") / 2))).alias("close"), shift.alias("shift"))))["shift"]
 
 
 def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -74,15 +80,17 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; ``row_key`` is a hash of the document's id
     and text, and ``share`` the part of the item's template words found in place. Null and empty texts match
-    nothing, repeated rows give one result, and an item shorter than a window needs all of its words.
+    nothing, repeated rows give one result, an item shorter than a window needs all of its words, and one that is
+    all numbers and names is found nowhere.
     """
     items = benchmark.where("text is not null").select("item_id", F.col("text").alias("_item"))
     # Documents in capitals or small letters show no names, so items are looked for without that mark too.
     forms = F.array_distinct(F.array(template_words(F.col("_item")), template_words(F.col("_item"), names=False)))
     items = items.select("*", F.posexplode(forms).alias("form", "item_words")).where("size(item_words) > 0")
-    item_windows = stored(
-        spark, items.select("item_id", "form", F.inline(_windows(F.col("item_words"), F.least(F.size("item_words"), F.lit(WINDOW)))).alias("item_at", "window")).distinct(), "item-windows"
-    )
+    length = F.least(F.size("item_words"), F.lit(WINDOW))
+    item_windows = items.select("item_id", "form", "item_words", length.alias("length"), F.inline(_windows(F.col("item_words"), length)).alias("item_at", "window"))
+    item_windows = item_windows.where(F.size(_without(F.slice("item_words", F.col("item_at") + 1, F.col("length")), "<n>", "<u>", "<p>")) > 0)
+    item_windows = stored(spark, item_windows.select("item_id", "form", "item_at", "window").distinct(), "item-windows")
     if item_windows.count() <= BROADCAST_ROWS:
         item_windows = F.broadcast(item_windows)
     keyed = docs.where("text is not null").select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
@@ -92,7 +100,10 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
     windows = [_windows(F.col("words"), F.lit(n)) for n in (WINDOW, *short)]
     probes = probes.select("row_key", F.inline(F.concat(*windows)).alias("at", "window"))
     found = probes.join(item_windows, "window").select("row_key", "item_id", "form", (F.col("at") - F.col("item_at")).alias("shift"))
-    candidates = stored(spark, found.groupBy("row_key", "item_id", "form").agg(F.collect_set("shift").alias("shifts")), "leak-candidates")
+    # Shifts that are near each other share a stretch of 2 * NEAR, of which each shift is in two.
+    stretch = F.floor(F.col("shift") / NEAR)
+    near = found.withColumn("stretch", F.explode(F.array(stretch, stretch - 1))).groupBy("row_key", "item_id", "form", "stretch").agg(F.array_sort(F.collect_set("shift")).alias("near"))
+    candidates = stored(spark, near.groupBy("row_key", "item_id", "form").agg(F.collect_set("near").alias("shifts")), "leak-candidates")
     if candidates.count() <= BROADCAST_ROWS:
         candidates = F.broadcast(candidates)
 
@@ -100,7 +111,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
     item_numbers, item_names = _slots(F.col("_item"))
     rows = keyed.join(candidates, "row_key").withColumns({"words": template_words(F.col("text")), "numbers": numbers, "names": names})
     rows = rows.join(items.withColumns({"item_numbers": item_numbers, "item_names": item_names}), ["item_id", "form"])
-    rows = rows.withColumn("shift", F.explode("shifts")).withColumn("near", F.filter("shifts", lambda s: F.abs(s - F.col("shift")) <= NEAR))
+    rows = rows.drop("text", "_item").withColumn("near", F.explode("shifts")).drop("shifts")
     places = F.sequence(F.lit(0), F.size("item_words") - 1)
     in_place = F.filter(F.transform(places, lambda k: F.struct(k.alias("k"), _best_shift(k).alias("shift"))), lambda x: x["shift"].isNotNull())
     pairs = F.transform(
@@ -112,6 +123,8 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
     )
     rows = rows.withColumn("in_place", in_place)
     rows = rows.withColumn("share", F.size("in_place") / F.size("item_words"))
+    no_numbers = lambda words: F.size(_without(words, "<n>", "<u>"))
+    rows = rows.where(no_numbers(F.transform("in_place", lambda x: F.get("item_words", x["k"]))) >= MIN_SHARE * no_numbers(F.col("item_words")))
     rows = rows.where((F.col("share") >= MIN_SHARE) & ((F.size("item_words") >= WINDOW) | (F.col("share") == 1)))
     rows = rows.withColumn("pairs", F.array_distinct(pairs))
     rows = rows.where(F.size("pairs") == F.size(F.array_distinct("pairs.item")))

@@ -46,3 +46,11 @@ def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert drop_leaks(spark, documents([(1, "a b c d e f")]), none).count() == 1
     assert find_leaks(spark, documents([]), none).count() == 0
+
+
+def test_numbers_alone_are_no_leak(spark, documents):
+    benchmark = spark.createDataFrame([(1, "Add 1 2 3 4 5 6 7 and 8"), (2, "1 2 3 4 5 6"), (3, "Anna Miller")], "item_id long, text string")
+    counting = " ".join(map(str, range(10_000)))
+    rows = [(1, counting), (2, "4 5 6 7 8 9 and 10"), (3, f"{counting} Add 9 8 7 6 5 4 3 and 2"), (4, "Add 5 and " * 3000), (5, "Bob")]
+    found = {(r.doc_id, r.item_id) for r in find_leaks(spark, documents(rows), benchmark).collect()}
+    assert found == {(3, 1)}
