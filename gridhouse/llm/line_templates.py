@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridhouse.llm.keyfilter import mark_possible
 from gridhouse.llm.storage import discard, stored
 from gridhouse.llm.wordhash import Words, has_digit, mix, split_words
 
@@ -133,7 +134,8 @@ def recurring_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rows = lines.drop("whole", "words").unionByName(short.withColumn("needed", F.lit(MIN_DOCUMENTS_WEAK)).drop("whole", "words"))
     frequent = rows.groupBy("template", "needed").agg(F.count("*").alias("n")).where(F.col("n") >= F.col("needed"))
     frequent = stored(spark, frequent.select("template"), "frequent-templates")
-    hits = stored(spark, rows.join(frequent, "template"), "frequent-lines")
+    possible = mark_possible(rows, "template", frequent, "_possible").where("_possible").drop("_possible")
+    hits = stored(spark, possible.join(frequent, "template"), "frequent-lines")
     own = lines.where("whole").join(hits.select("row_key", "line"), ["row_key", "line"], "left_anti").groupBy("row_key").agg(F.min("template").alias("own"))
     recurring = (
         hits.join(own, "row_key", "left")
@@ -155,14 +157,16 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Null and empty texts stay as they are with 0 lines dropped, repeated rows are treated alike, other
     columns pass through, and columns named n_lines or n_dropped are replaced.
     """
-    drops = recurring_lines(spark, docs).select(F.col("row_key").alias("_row_key"), F.col("lines").alias("_lines"))
-    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+    drops = recurring_lines(spark, docs).withColumnsRenamed({"row_key": "_row_key", "lines": "_lines"})
+    keyed = mark_possible(docs.withColumn("_row_key", F.xxhash64("doc_id", "text")), "_row_key", drops, "_possible")
+    # Texts that surely lose no line stay where they are; only the others meet their dropped lines.
+    whole = keyed.where("not _possible").withColumn("_lines", F.lit(None).cast("array<int>"))
+    rows = whole.unionByName(keyed.where("_possible").join(drops, "_row_key", "left"))
     lines = F.split("text", "\n", -1)
     kept = F.array_join(F.filter(lines, lambda _, k: ~F.array_contains("_lines", k)), "\n")
     return (
-        keyed.join(drops, "_row_key", "left")
-        .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)))
+        rows.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)))
         .withColumn("n_dropped", F.coalesce(F.size("_lines"), F.lit(0)))
         .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept))
-        .drop("_row_key", "_lines")
+        .drop("_row_key", "_lines", "_possible")
     )
