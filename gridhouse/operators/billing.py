@@ -117,3 +117,21 @@ def customer_energy_cost(billing: DataFrame, kpis: DataFrame) -> DataFrame:
     )
     cost = F.col("energy_mwh") * KWH_PER_MWH * USD_PER_KWH
     return monthly.select("facility_id", "customer_id", "month", "energy_mwh", cost.alias("energy_cost_usd"), "billed_days")
+
+
+def customer_sla_exposure(billing: DataFrame, capacity_days: DataFrame) -> DataFrame:
+    """Each customer's monthly revenue, and how much of it fell on days when the facility was at risk or not measured.
+
+    ``capacity_days`` has one row per facility and day with its SLA tier. Null and NaN revenue counts as none.
+    """
+    tiers = capacity_days.select("facility_id", F.col("report_date").alias("billing_date"), "sla_tier")
+    tier = F.coalesce("sla_tier", F.lit("unknown"))
+    revenue = F.when(~F.isnan("daily_revenue_usd"), F.col("daily_revenue_usd"))
+    total = lambda c: F.coalesce(exact_sum(c), F.lit(0.0))
+    month = F.make_date(F.year("billing_date"), F.month("billing_date"), F.lit(1)).alias("month")
+    return billing.join(tiers, ["facility_id", "billing_date"], "left").groupBy("customer_id", month).agg(
+        total(revenue).alias("revenue_usd"),
+        total(F.when(tier == "at_risk", revenue)).alias("at_risk_revenue_usd"),
+        total(F.when(tier == "unknown", revenue)).alias("unmeasured_revenue_usd"),
+        F.count_distinct(F.when(tier == "at_risk", F.col("billing_date"))).alias("at_risk_days"),
+    )

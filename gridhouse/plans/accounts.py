@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.operators import billing, energy, energy_audit, gold
+from gridhouse.operators import billing, capacity, energy, energy_audit, gold
 from gridhouse.operators.audit import with_silver_audit
 from gridhouse.operators.quality import quarantine_split
 from gridhouse.plans.checks import energy_quality_suite_job
@@ -59,3 +59,10 @@ def customer_energy_cost_job(spark: SparkSession, source_dir: str) -> DataFrame:
     sites = read_table(spark, source_dir, "sites")
     kpis = gold.facility_energy_kpis(energy.silver_energy(read_table(spark, source_dir, "grid_readings"), sites))
     return billing.customer_energy_cost(billing.silver_billing(read_table(spark, source_dir, "billing_exports"), sites), kpis)
+
+
+def customer_sla_exposure_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billed revenue per customer and month that fell on days below the facility's availability tiers."""
+    sites = read_table(spark, source_dir, "sites")
+    days = gold.capacity_summary(capacity.silver_capacity(read_table(spark, source_dir, "capacity_reports"), sites))
+    return billing.customer_sla_exposure(billing.silver_billing(read_table(spark, source_dir, "billing_exports"), sites), days)

@@ -1,11 +1,12 @@
 """Event-hub jobs: webhooks, RFI polls, the queue, pushes, and the reads served from Bronze."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridhouse.operators import events as ev
+from gridhouse.operators import open_work
 from gridhouse.operators.ranking import drain_batches
 from gridhouse.settings import DEFAULT_AS_OF, TICKET_SOURCE
 from gridhouse.sources.sinks import latest_version, publish, read_published
@@ -124,6 +125,18 @@ def ticket_resolution_times_job(spark: SparkSession, source_dir: str, secret: st
     return ev.ticket_resolution_times(admitted_tickets(spark, source_dir, secret))
 
 
+def open_work_daily_job(
+    spark: SparkSession,
+    source_dir: str,
+    first_day: date = date(2026, 3, 1),
+    last_day: date = date(2026, 5, 31),
+    secret: str = WEBHOOK_SECRET,
+) -> DataFrame:
+    """How many tickets and RFIs stood open at the end of each day, per support group and project."""
+    rfis, _ = ev.rfi_elements(read_table(spark, source_dir, "rfi_pages"))
+    return open_work.open_work_daily(open_work.work_updates(admitted_tickets(spark, source_dir, secret), rfis), first_day, last_day)
+
+
 def event_hub_run_job(
     spark: SparkSession,
     source_dir: str,

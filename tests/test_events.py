@@ -7,7 +7,7 @@ import pytest
 
 
 from gridhouse.operators import events as ev
-from gridhouse.operators.ranking import drain_batches, global_rank
+from gridhouse.operators.ranking import _with_range, drain_batches, global_rank
 from gridhouse.plans.events import upsert_ticket_state
 
 # Made-up signing secret and ticket payloads for the tests.
@@ -130,7 +130,7 @@ def test_queue_events_default_source(spark):
 def test_global_rank_matches_a_sorted_numbering(spark):
     ids = [5, 3, 1000, 17, 2048, 2049, 4096, 9, 1 << 20, 12]
     df = spark.createDataFrame([(i,) for i in ids], "message_id bigint")
-    got = {r["message_id"]: r["rank"] for r in global_rank(df, "message_id", range_width=1024).collect()}
+    got = {r["message_id"]: r["rank"] for r in global_rank(df, "message_id", rows_per_range=1024).collect()}
     assert got == {k: i + 1 for i, k in enumerate(sorted(ids))}
     batches = {r["message_id"]: r["batch"] for r in drain_batches(df, "message_id", 3).collect()}
     assert batches == {k: i // 3 + 1 for i, k in enumerate(sorted(ids))}
@@ -174,3 +174,10 @@ def test_rfi_state_merge_is_replay_safe(spark, out_dir):
     upsert_rfi_state(out_dir, rows)
     state = ev.rfi_state_view(upsert_rfi_state(out_dir, rows)).collect()
     assert len(state) == 1 and state[0]["polls"] == 2 and state[0]["status"] == "closed"
+
+
+def test_ranks_of_sparse_ids(spark):
+    ids = [k**5 - 2000 for k in range(500)]
+    df = spark.createDataFrame([(i,) for i in ids[::-1]], "id long")
+    assert {r["id"]: r["rank"] for r in global_rank(df, "id", rows_per_range=20).collect()} == {i: k + 1 for k, i in enumerate(ids)}
+    assert max(r["count"] for r in _with_range(df, "id", 20).groupBy("_range").count().collect()) <= 60
