@@ -136,7 +136,9 @@ def recurring_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     frequent = stored(spark, frequent.select("template"), "frequent-templates")
     possible = mark_possible(rows, "template", frequent, "_possible").where("_possible").drop("_possible")
     hits = stored(spark, possible.join(frequent, "template"), "frequent-lines")
-    own = lines.where("whole").join(hits.select("row_key", "line"), ["row_key", "line"], "left_anti").groupBy("row_key").agg(F.min("template").alias("own"))
+    # Only texts with a frequent line need a context.
+    others = mark_possible(lines.where("whole").select("row_key", "line", "template"), "row_key", hits, "_possible").where("_possible")
+    own = others.join(hits.select("row_key", "line"), ["row_key", "line"], "left_anti").groupBy("row_key").agg(F.min("template").alias("own"))
     recurring = (
         hits.join(own, "row_key", "left")
         .groupBy("template", "needed", F.coalesce("own", "text_key").alias("context"))
