@@ -10,6 +10,7 @@ a word of the item's own, and enough of the words that are no numbers must be fo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridhouse.llm.keyfilter import mark_possible
 from gridhouse.llm.storage import stored
 
 WINDOW = 5
@@ -23,7 +24,8 @@ UNITS = (
     "hours?|hrs?|h|minutes?|mins?|seconds?|secs?|s|days?|weeks?|months?|years?|dollars?|cents?|euros?|usd|eur|"
     "(?:kilo)?met(?:er|re)s?|kilograms?|degrees?|mph|kmh|kw|kwh|w|v"
 )
-_NUMBER = r"(?<![\p{L}\p{N}])\d+(?:[.,:/]\d+)*"
+# Repeats are possessive: others take stack for each part, and a list of some thousand numbers or names ends the executor.
+_NUMBER = r"(?<![\p{L}\p{N}])\d+(?:[.,:/]\d+)*+"
 #: Words that often begin a sentence and are no names.
 _OPENERS = (
     "The|An?|If|In|On|At|By|To|Of|For|From|With|And|But|Or|So|Then|When|While|After|Before|How|What|Which|Who|Where|Why|"
@@ -31,7 +33,7 @@ _OPENERS = (
 )
 _CAPITALISED = rf"(?!(?:{_OPENERS})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}+"
 #: Capitalised words, also at the start of a sentence.
-_NAME = rf"(?<![\p{{L}}\p{{N}}]){_CAPITALISED}(?:\s{_CAPITALISED})*"
+_NAME = rf"(?<![\p{{L}}\p{{N}}]){_CAPITALISED}(?:\s{_CAPITALISED})*+"
 
 
 def template_words(text: Column, names: bool = True) -> Column:
@@ -106,6 +108,8 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
     candidates = stored(spark, near.groupBy("row_key", "item_id", "form").agg(F.collect_set("near").alias("shifts")), "leak-candidates")
     if candidates.count() <= BROADCAST_ROWS:
         candidates = F.broadcast(candidates)
+    else:  # so only texts that may hold an item are shuffled
+        keyed = mark_possible(keyed, "row_key", candidates, "_possible").where("_possible").drop("_possible")
 
     numbers, names = _slots(F.col("text"))
     item_numbers, item_names = _slots(F.col("_item"))

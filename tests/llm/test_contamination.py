@@ -1,5 +1,6 @@
 """Benchmark items are found verbatim and with other values, but not where values contradict each other."""
 
+from gridhouse.llm import contamination
 from gridhouse.llm.contamination import drop_leaks, find_leaks
 from tests.llm.conftest import prose
 
@@ -54,3 +55,12 @@ def test_numbers_alone_are_no_leak(spark, documents):
     rows = [(1, counting), (2, "4 5 6 7 8 9 and 10"), (3, f"{counting} Add 9 8 7 6 5 4 3 and 2"), (4, "Add 5 and " * 3000), (5, "Bob")]
     found = {(r.doc_id, r.item_id) for r in find_leaks(spark, documents(rows), benchmark).collect()}
     assert found == {(3, 1)}
+
+
+def test_finds_items_beside_long_lists(spark, documents, monkeypatch):
+    benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    # Lists made up for the test.
+    rows = [(1, f"{'Abel ' * 20_000}. {QUESTION}"), (2, f"{'12,' * 20_000}5 {QUESTION}"), (3, "Abel " * 20_000)]
+    for most in (contamination.BROADCAST_ROWS, 0):
+        monkeypatch.setattr(contamination, "BROADCAST_ROWS", most)
+        assert {(r.doc_id, r.item_id) for r in find_leaks(spark, documents(rows), benchmark).collect()} == {(1, 1), (2, 1)}
