@@ -1,12 +1,14 @@
-"""Main text of web pages: the article element where there is one, else what a host doesn't repeat.
+"""Main text of web pages: what a host doesn't repeat, with tags as evidence beside the repeats.
 
 Repeats are found with a suffix array of each host that Spark sorts: every token outside the articles starts
 a suffix, suffixes are grouped by host and first tokens, and a group from several pages is a long repeated
-substring. Tokens that such substrings cover are boilerplate; the unique runs between them stay.
+substring. Tokens that such substrings cover are boilerplate; the unique runs between them stay. Inside articles
+writers quote and copy, so there only whole blocks that nearly all pages of the host have are boilerplate.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -22,6 +24,7 @@ from gridhouse.llm.wordhash import mix, split_words
 
 REPEATED_TOKENS = 6  # length of a substring that counts when repeated
 REPEATED_PAGES = 3  # distinct pages of a host that must have it
+ARTICLE_SHARE = 0.8  # of a host's pages that must have a block of their articles for it to be a notice
 
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -130,13 +133,6 @@ def page_blocks(html: str) -> list[tuple[int, str]]:
     return parser.blocks
 
 
-def article_text(html: str | None) -> str | None:
-    """Blocks of the article, one to a line; null if the page marks none, empty if there is no page."""
-    blocks = page_blocks(html or "")
-    inside = [text for zone, text in blocks if zone == _ARTICLE]
-    return "\n".join(inside) if inside or not any(zone == _UNKNOWN for zone, _ in blocks) else None
-
-
 def _suffixes(texts: pa.Array) -> list[np.ndarray]:
     """For each text, a hash of the first ``REPEATED_TOKENS`` tokens of every suffix that has so many."""
     result = []
@@ -150,33 +146,62 @@ def _suffixes(texts: pa.Array) -> list[np.ndarray]:
     return result
 
 
-def _outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Suffixes of each page's text outside the article, and its undecided blocks if it has no article."""
+def _block_key(text: str) -> int | None:
+    """A hash of a whole block; null if it is too short to count when repeated."""
+    if len(text.split()) < REPEATED_TOKENS:
+        return None
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def _repeatable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What may repeat of each page: suffixes outside the article and blocks inside it; and if tags leave text undecided."""
     for batch in batches:
         pages = [page_blocks(html.as_py() or "") for html in batch["html"]]
         streams = pa.array([" ".join(t for zone, t in page if zone != _ARTICLE) for page in pages], pa.string())
         suffixes = [np.unique(s) for s in _suffixes(streams)]
-        undecided = [[t for zone, t in page if zone == _UNKNOWN] if all(zone != _ARTICLE for zone, _ in page) else None for page in pages]
+        inside = [list({_block_key(t) for zone, t in page if zone == _ARTICLE} - {None}) for page in pages]
+        undecided = [any(zone == _UNKNOWN for zone, _ in page) for page in pages]
+        longs = pa.list_(pa.int64())
         yield pa.record_batch(
-            [batch["row_key"], batch["host"], pa.array(suffixes, pa.list_(pa.int64())), pa.array([u or None for u in undecided], pa.list_(pa.string()))],
-            names=["row_key", "host", "suffixes", "undecided"],
+            [batch["row_key"], batch["host"], pa.array(suffixes, longs), pa.array(inside, longs), pa.array(undecided, pa.bool_())],
+            names=["row_key", "host", "suffixes", "inside", "undecided"],
         )
 
 
-def _unique_runs(blocks: list[str], repeated: set[int]) -> str:
-    """Blocks without the tokens that repeated substrings cover; a page that is all repeats stays whole."""
-    tokens = [(k, word) for k, block in enumerate(blocks) for word in block.split()]
+def _unique_runs(blocks: dict[int, str], repeated: set[int]) -> dict[int, str]:
+    """Blocks, by their place, without the tokens that repeated substrings cover."""
+    tokens = [(k, word) for k, block in blocks.items() for word in block.split()]
     covered = np.zeros(len(tokens), bool)
-    for at, suffix in enumerate(_suffixes(pa.array([" ".join(blocks)]))[0].tolist()):
+    for at, suffix in enumerate(_suffixes(pa.array([" ".join(blocks.values())], pa.string()))[0].tolist()):
         if suffix in repeated:
             covered[at : at + REPEATED_TOKENS] = True
-    if covered.all():
-        covered[:] = False
     lines: dict[int, list[str]] = {}
     for (k, word), gone in zip(tokens, covered, strict=True):
         if not gone:
             lines.setdefault(k, []).append(word)
-    return "\n".join(map(" ".join, lines.values()))
+    return {k: " ".join(words) for k, words in lines.items()}
+
+
+def _n_words(blocks: dict[int, str]) -> int:
+    return sum(len(block.split()) for block in blocks.values())
+
+
+def main_text(html: str | None, repeated: set[int]) -> str:
+    """Main blocks of a page, one to a line, given what its host repeats.
+
+    Repeated blocks leave the article, unless they are most of it: then it is a copy of others and stays whole.
+    Unmarked text outside counts if what is unique of it is longer than the article, which is then a teaser. A
+    page without an article that is all repeats stays whole.
+    """
+    blocks = page_blocks(html or "")
+    article, others = ({k: text for k, (zone, text) in enumerate(blocks) if zone == kind} for kind in (_ARTICLE, _UNKNOWN))
+    own = {k: text for k, text in article.items() if _block_key(text) not in repeated} if repeated else article
+    main = own if 2 * _n_words(own) > _n_words(article) else article
+    if others:
+        unique = _unique_runs(others, repeated) or ({} if article else others)
+        if _n_words(unique) > _n_words(main):
+            main = main | unique
+    return "\n".join(main[k] for k in sorted(main))
 
 
 def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -188,25 +213,24 @@ def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """
     key = F.xxhash64("url", "html")
     seen = pages.select(key.alias("row_key"), url_parts(F.col("url"))[0].alias("host"), "html").where("html is not null")
-    outside = seen.mapInArrow(_outside, "row_key long, host string, suffixes array<long>, undecided array<string>")
-    outside = stored(spark, outside, "page-suffixes")
-    undecided = outside.where("undecided is not null").dropDuplicates(["row_key"])
-    hosts = undecided.select("host").distinct()
-    suffixes = outside.join(hosts, "host", "left_semi").dropDuplicates(["row_key"]).select("host", F.explode("suffixes").alias("suffix"))
-    repeated = suffixes.groupBy("host", "suffix").agg(F.count("*").alias("n")).where(F.col("n") >= REPEATED_PAGES)
-    covered = undecided.select("row_key", "host", F.explode("suffixes").alias("suffix")).join(repeated, ["host", "suffix"])
-    covered = covered.groupBy("row_key").agg(F.collect_set("suffix").alias("repeated"))
+    found = seen.mapInArrow(_repeatable, "row_key long, host string, suffixes array<long>, inside array<long>, undecided boolean")
+    found = stored(spark, found.dropDuplicates(["row_key"]), "page-suffixes")
+    times = F.count("*").alias("n")
+    # Suffixes decide on unmarked text only, so hosts without any need none.
+    unmarked = found.where("undecided").select("host").distinct()
+    suffixes = found.join(unmarked, "host", "left_semi").select("host", F.explode("suffixes").alias("part")).groupBy("host", "part").agg(times)
+    blocks = found.select("host", F.explode("inside").alias("part")).groupBy("host", "part").agg(times).where(F.col("n") >= REPEATED_PAGES)
+    hosts = found.groupBy("host").agg(F.count("*").alias("n_pages"))
+    notices = blocks.join(hosts, "host").where(F.col("n") >= ARTICLE_SHARE * F.col("n_pages"))
+    repeated = suffixes.where(F.col("n") >= REPEATED_PAGES).select("host", "part").unionByName(notices.select("host", "part"))
+    repeated = stored(spark, repeated.distinct(), "page-repeats")
+    parts = F.when(F.col("undecided"), F.concat("suffixes", "inside")).otherwise(F.col("inside"))
+    covered = found.select("row_key", "host", F.explode(parts).alias("part")).join(repeated, ["host", "part"])
+    covered = stored(spark, covered.groupBy("row_key").agg(F.collect_set("part").alias("_repeated")), "covered-pages")
 
     @F.arrow_udf("string")
-    def unique_runs(blocks: pa.Array, repeats: pa.Array) -> pa.Array:
-        return pa.array([_unique_runs(b.as_py(), set(r.as_py() or ())) for b, r in zip(blocks, repeats, strict=True)], pa.string())
+    def text(html: pa.Array, repeats: pa.Array) -> pa.Array:
+        return pa.array([main_text(h.as_py(), set(r.as_py() or ())) for h, r in zip(html, repeats, strict=True)], pa.string())
 
-    @F.arrow_udf("string")
-    def article(html: pa.Array) -> pa.Array:
-        return pa.array([article_text(h.as_py()) for h in html], pa.string())
-
-    decided = undecided.join(covered, "row_key", "left").select(F.col("row_key").alias("_row_key"), unique_runs("undecided", "repeated").alias("_runs"))
-    decided = stored(spark, decided, "unique-runs")
-    texts = pages.withColumns({"_row_key": key, "text": article("html")}).join(decided, "_row_key", "left")
-    text = F.coalesce("text", "_runs", F.lit(""))
-    return texts.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).drop("_row_key", "_runs")
+    texts = pages.withColumn("_row_key", key).join(covered.withColumnRenamed("row_key", "_row_key"), "_row_key", "left")
+    return texts.withColumn("text", text("html", "_repeated")).withColumn("n_chars", F.length("text").cast("long")).drop("_row_key", "_repeated")

@@ -16,6 +16,22 @@ def test_main_text(spark):
     assert found == {0: "A & B\none two\nthree four", 1: "", 2: "", 3: "text0 of its own", 4: "text1 of its own", 5: "text2 of its own"}
 
 
+def test_repeats_decide_beside_tags(spark):
+    notice, quote = "please read our terms before you go on", "a quote that some of the articles have"
+    body = "<article><p>{}</p><p>story {} has words of its own and some more of them</p></article>"
+    teaser = "<article>read more</article><div>this notice stands on every page here</div><div>text{} is the main part</div>"
+    rows = [(k, "http://a.b/x", body.format(notice, k)) for k in range(4)]
+    rows += [(10 + k, "http://c.d/x", teaser.format(k)) for k in range(3)]
+    rows += [(20 + k, f"http://e.f/{k}", body.format(notice, 0)) for k in range(4)]
+    rows += [(30 + k, "http://g.h/x", body.format(quote if k < 3 else "other", k)) for k in range(6)]
+    found = {r.page_id: r.text for r in extract_main_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    story = "story {} has words of its own and some more of them"
+    assert [found[k] for k in range(4)] == [story.format(k) for k in range(4)]
+    assert [found[10 + k] for k in range(3)] == [f"read more\ntext{k} is the main part" for k in range(3)]
+    assert {found[20 + k] for k in range(4)} == {f"{notice}\n{story.format(0)}"}
+    assert [found[30 + k] for k in range(6)] == [f"{quote if k < 3 else 'other'}\n{story.format(k)}" for k in range(6)]
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.x.com/a?b", "x.com/a", None, "http://x.com", "http://bad.x.com/en/1#t"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
