@@ -28,7 +28,7 @@ from gridhouse.llm.storage import stored
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
 RANK_GROUPS = 256
-_MAX_CACHED_WORDS = 500_000
+_MAX_CACHED_WORDS = 100_000  # about 10 MB in each worker
 _SUFFIX = "</w>"
 _END = "\U0010fffd"  # stands for the end of a word; not in _PLAIN
 _PLAIN = regex.compile(r"[\t-\r -~\u00a0-\u012f\u0131-\u017f]+")  # letters that have no combined or special lower-case forms

@@ -72,3 +72,10 @@ def test_configurations_of_billions_of_pieces():
             pieces[length] += times
     assert pieces == Counter(histogram)
     assert sum(plan.values()) * 2048 <= 1.01 * sum(length * n for length, n in histogram.items())
+
+
+def test_known_words_take_little_memory():
+    encoder = WordEncoder(FILE)
+    for start in range(0, 300_000, 20_000):
+        encoder.encode(" ".join(f"w{k:x}" for k in range(start, start + 20_000)))
+    assert 0 < len(encoder._known) <= 100_000
