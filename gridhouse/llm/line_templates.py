@@ -29,6 +29,8 @@ LONG_LINE_WORDS = 20
 MIN_DOCUMENTS = 10
 MIN_DOCUMENTS_LONG = 3  # long lines don't recur by chance
 MIN_DOCUMENTS_WEAK = 30  # for lines of few words, and for short lines with generalised words
+GROUP_LINES = 32  # dropped lines of some texts, whose codes of 16 bits go to every executor
+MAX_GROUPS = 2**20  # about 130 MB; with more dropped lines groups grow, and more texts meet their own list
 _FIELD = np.uint64(0x3C2A3E)
 _ROWS = pa.schema([("row_key", pa.int64()), ("line", pa.int32()), ("template", pa.int64()), ("text_key", pa.int64()), ("needed", pa.int32()), ("whole", pa.bool_()), ("words", pa.list_(pa.int64()))])
 
@@ -151,6 +153,31 @@ def recurring_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return result
 
 
+def _with_dropped_lines(spark: SparkSession, docs: DataFrame, drops: DataFrame) -> DataFrame:
+    """``docs``, which has _row_key, with _lines: the numbers of the lines to drop from each text, if any.
+
+    Texts are large, so they stay where they are and short codes of the dropped lines go to them. A few other
+    lines have such a code by chance; only texts with one of those are joined with their own list in ``drops``.
+    """
+    count = drops.agg(F.sum(F.size("_lines"))).first()[0] or 0
+    group = F.pmod("_row_key", F.lit(min(MAX_GROUPS, 1 + count // GROUP_LINES))).alias("_group")
+    code = lambda line: (F.pmod(F.xxhash64("_row_key", line), F.lit(2**16)) - 2**15).cast("short")
+    codes = drops.select("_row_key", F.explode("_lines").alias("line")).groupBy(group).agg(F.collect_set(code(F.col("line"))).alias("_codes"))
+    codes = stored(spark, codes, "line-codes")
+
+    def coded(rows: DataFrame) -> DataFrame:
+        numbers = F.sequence(F.lit(0), F.length("text") - F.length(F.replace("text", F.lit("\n"))))
+        lines = F.filter(numbers, lambda k: F.array_contains("_codes", code(k)))
+        return rows.withColumn("_group", group).join(F.broadcast(codes), "_group", "left").withColumn("_lines", lines).drop("_group", "_codes")
+
+    found = stored(spark, coded(docs.select("_row_key", "text")).select("_row_key", "_lines"), "coded-lines")
+    found = found.where("size(_lines) > 0").select("_row_key", F.col("_lines").alias("_found"))
+    wrong = found.join(drops, "_row_key", "left").where(~F.col("_found").eqNullSafe(F.array_sort("_lines"))).select("_row_key")
+    rows = mark_possible(docs, "_row_key", stored(spark, wrong.distinct(), "wrong-codes"), "_possible")
+    listed = rows.where("_possible").join(drops, "_row_key", "left")
+    return coded(rows.where("not _possible")).unionByName(listed).drop("_possible")
+
+
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with boilerplate lines removed from ``text``, and n_lines and n_dropped counted.
 
@@ -158,15 +185,12 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     columns pass through, and columns named n_lines or n_dropped are replaced.
     """
     drops = recurring_lines(spark, docs).withColumnsRenamed({"row_key": "_row_key", "lines": "_lines"})
-    keyed = mark_possible(docs.withColumn("_row_key", F.xxhash64("doc_id", "text")), "_row_key", drops, "_possible")
-    # Texts that surely lose no line stay where they are; only the others meet their dropped lines.
-    whole = keyed.where("not _possible").withColumn("_lines", F.lit(None).cast("array<int>"))
-    rows = whole.unionByName(keyed.where("_possible").join(drops, "_row_key", "left"))
+    rows = _with_dropped_lines(spark, docs.withColumn("_row_key", F.xxhash64("doc_id", "text")), drops)
     lines = F.split("text", "\n", -1)
     kept = F.array_join(F.filter(lines, lambda _, k: ~F.array_contains("_lines", k)), "\n")
     return (
         rows.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)))
         .withColumn("n_dropped", F.coalesce(F.size("_lines"), F.lit(0)))
-        .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept))
-        .drop("_row_key", "_lines", "_possible")
+        .withColumn("text", F.when(F.size("_lines") > 0, kept).otherwise(F.col("text")))
+        .drop("_row_key", "_lines")
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from gridhouse.llm import line_templates
 from gridhouse.llm.line_templates import drop_recurring_lines
 from tests.llm.conftest import prose
 
@@ -51,6 +52,26 @@ def test_only_copies_count_once(spark, documents):
     assert all(result[200 + k].n_dropped == 0 for k in range(40))
 
 
+def test_few_texts_meet_their_list_of_lines(spark, documents, monkeypatch):
+    rows = []
+    for k in range(300):
+        own = [" ".join(prose(20_000 + 10 * k + j, 15)) for j in range(4)]
+        rows.append((k, "\n".join([own[0], "", f"Page {k} was printed by the archive", own[1], own[2], "", own[3]])))
+    tables, stored = {}, line_templates.stored
+    monkeypatch.setattr(line_templates, "stored", lambda spark, df, name: tables.setdefault(name, stored(spark, df, name)))
+    for groups in (line_templates.MAX_GROUPS, 1):  # with one group, many other lines have the code of a dropped one
+        tables.clear()
+        monkeypatch.setattr(line_templates, "MAX_GROUPS", groups)
+        result = {r.doc_id: r for r in drop_recurring_lines(spark, documents(rows)).collect()}
+        kept = [k for k in result if result[k].n_dropped == 0]
+        assert len(kept) == 1
+        for k, text in rows:
+            lines = [x for x in text.split("\n") if k in kept or not x.startswith("Page ")]
+            assert result[k].text == "\n".join(lines)
+        if groups > 1:
+            assert tables["wrong-codes"].count() < 15
+
+
 def test_clashing_columns_and_empty_table(spark, documents):
     docs = documents([(1, "a b c"), (1, "a b c")]).withColumn("n_lines", F.lit("x"))
     assert [r.n_lines for r in drop_recurring_lines(spark, docs).collect()] == [1, 1]
