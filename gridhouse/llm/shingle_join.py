@@ -23,6 +23,11 @@ from gridhouse.llm.wordhash import mix, shingles, split_words
 
 SMALL_GROUP = 16  # most sets with one signature that are compared as rows; larger groups go in blocks
 BLOCK_SHINGLES = 400_000
+BLOCK_SETS = 1_000  # a pair of blocks is compared in a matrix of twice as many rows and columns
+BUCKET_SIGNATURES = 250_000  # that one task looks through at a time
+PACKED_SIGNATURES = 1_000_000  # that a task gathers before it sends them on
+_SIGN = np.dtype([("code", "<u4"), ("low", "<u4"), ("high", "u1")])  # 32 bits of a signature, 40 of a set key
+_SHORT_KEY = 2**40 - 1
 BROADCAST_ROWS = 100_000  # most keys of 8 bytes that are sent to every executor
 
 
@@ -80,8 +85,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _bins(hashes: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """How many shingles of each set fall into each hash bin; a set has a power of two of them, about n / 3."""
-    bins = 1 << np.maximum(np.ceil(np.log2(np.maximum(sizes, 1) / 4)), 0).astype(np.int64)
+    """How many shingles of each set fall into each hash bin; a set has a power of two of them, about n / 6."""
+    bins = 1 << np.maximum(np.ceil(np.log2(np.maximum(sizes, 1) / 8)), 0).astype(np.int64)
     first = np.concatenate([[0], np.cumsum(bins)])
     cell = first[owners] + (hashes >> np.uint64(8)).astype(np.int64) % bins[owners]
     counts = np.minimum(np.bincount(cell, minlength=first[-1]), 255).astype(np.uint8)
@@ -112,20 +117,61 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return _keyed(docs).mapInArrow(sets, "doc_id long, row_key long, n_shingles long, set_key long, bins binary")
 
 
-def _signature_rows(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(signature, set_key, n_shingles); a task signs for equal sets once, so copies don't pile up."""
+def _shared_signatures(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
+    """(signature, pivot, short_key) for signatures of several sets; the pivot is the least short key among them.
+
+    Nearly all signatures belong to one set only, so they travel packed, 9 bytes each, in buckets by signature. Sets
+    are known by 40 bits of their key here. A task signs for equal sets once, so copies don't pile up.
+    """
+
+    def packed(codes: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+        bucket = ((codes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        signs = np.empty(len(codes), _SIGN)
+        signs["code"], signs["low"], signs["high"] = codes[order], keys[order], keys[order] >> np.uint64(32)
+        bucket = bucket[order]
+        first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        ends = (np.append(first, len(signs)) * _SIGN.itemsize).astype(np.int32)
+        binary = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(signs.tobytes())])
+        return pa.record_batch([pa.array(bucket[first]), binary], names=["bucket", "signs"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
         for _, hashes, owners, sizes, set_keys in _each_text(batches, size):
             new = np.array([k not in seen and not seen.add(k) for k in set_keys.tolist()], bool)
-            if len(seen) > 2_000_000:
+            if len(seen) > 500_000:
                 seen.clear()
             mine = new[owners]
             signatures, who = _signatures(hashes[mine], owners[mine], np.where(new, sizes, 0), percent)
-            yield pa.record_batch([pa.array(signatures.view(np.int64)), pa.array(set_keys[who]), pa.array(sizes[who])], names=["signature", "set_key", "n_shingles"])
-
-    return _keyed(docs).mapInArrow(sign, "signature long, set_key long, n_shingles long")
+            if len(signatures):
+                waiting.append((signatures, set_keys.view(np.uint64)[who]))
+            if sum(len(codes) for codes, _ in waiting) >= PACKED_SIGNATURES:
+                yield packed(*map(np.concatenate, zip(*waiting, strict=True)))
+                waiting = []
+        if waiting:
+            yield packed(*map(np.concatenate, zip(*waiting, strict=True)))
+
+    def shared(table: pa.Table) -> pa.Table:
+        signs = np.frombuffer(b"".join(table["signs"].to_pylist()), _SIGN)
+        codes, keys = signs["code"].astype(np.int64), signs["low"] + (signs["high"].astype(np.int64) << 32)
+        order = np.argsort(codes)
+        codes, keys = codes[order], keys[order]
+        same = codes[1:] == codes[:-1]
+        several = np.append(same, False) | np.append(False, same)
+        codes, keys = codes[several], keys[several]
+        order = np.lexsort((keys, codes))
+        codes, keys = codes[order], keys[order]
+        first = np.append(True, codes[1:] != codes[:-1])[: len(codes)]
+        new = first | np.append(True, keys[1:] != keys[:-1])[: len(codes)]
+        codes, keys, first = codes[new], keys[new], np.flatnonzero(first[new])
+        count = np.diff(np.append(first, len(codes)))
+        pivots, use = np.repeat(keys[first], count), np.repeat(count > 1, count)
+        signature = codes[use] + (table["bucket"][0].as_py() << 32)
+        return pa.table({"signature": signature, "pivot": pivots[use], "short_key": keys[use]})
+
+    signs = _keyed(docs).mapInArrow(sign, "bucket int, signs binary")
+    return signs.groupBy("bucket").applyInArrow(shared, "signature long, pivot long, short_key long")
 
 
 def _shingle_lists(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -147,7 +193,7 @@ class _Comparison:
 
     def __init__(self, spark: SparkSession, docs: DataFrame, sets: DataFrame, size: int, percent: int):
         self.spark, self.docs, self.size, self.percent = spark, docs, size, percent
-        self.sets = stored(spark, sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.first("bins").alias("bins")), "distinct-sets")
+        self.sets = stored(spark, sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"), F.first("bins").alias("bins")), "distinct-sets")
 
     def texts(self, keys: DataFrame) -> DataFrame:
         """(set_key, text) for some set keys; equal sets have one text."""
@@ -186,7 +232,10 @@ class _Comparison:
 
 
 def _likely_members(table: pa.Table, percent: int) -> pa.Table:
-    """The rows of a block whose bins allow a link to a set of another component in it."""
+    """(members, set_key): the sets of a block whose bins allow a link to one of another component in it.
+
+    ``members`` is a hash of them all, so blocks with the same sets become one.
+    """
     bins = [np.frombuffer(b, np.uint8).astype(np.int32) for b in table["bins"].to_pylist()]
     n = min(map(len, bins))
     counts = np.array([b.reshape(-1, n).sum(axis=0) for b in bins])
@@ -199,7 +248,9 @@ def _likely_members(table: pa.Table, percent: int) -> pa.Table:
         near = (near | full[k] | full[k + 1 :]) & (component[k + 1 :] != component[k])
         likely[k + 1 :] |= near
         likely[k] |= near.any()
-    return table.select(["signature", "i", "j", "set_key"]).filter(pa.array(likely))
+    keys = table["set_key"].to_numpy()[likely]
+    members = np.bitwise_xor.reduce(mix(keys.view(np.uint64))).astype(np.int64)
+    return pa.table({"members": np.full(len(keys), members), "set_key": keys})
 
 
 def _link_block(table: pa.Table, size: int, percent: int) -> pa.Table:
@@ -239,40 +290,49 @@ def linked_sets(spark: SparkSession, docs: DataFrame, sets: DataFrame, size: int
     further: small ones pair by pair, large ones in blocks inside tasks, which return spanning links only and
     leave out sets whose shingle counts rule out a link.
     """
-    same = Window.partitionBy("signature")
-    rows = _signature_rows(docs, size, percent)
-    rows = rows.withColumns({"pivot": F.min("set_key").over(same), "last": F.max("set_key").over(same)})
-    shared = stored(spark, rows.where("pivot < last").drop("last").distinct(), "shared-signatures")
-
     comparison = _Comparison(spark, docs, sets, size, percent)
-    votes = shared.where("set_key > pivot").groupBy(F.col("set_key").alias("b"), F.col("pivot").alias("a")).agg(F.count("*").alias("n"))
-    pairs = stored(spark, votes.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")), "pivot-pairs")
+    # A set has about 5 r (1 - t) / (1 + t) signatures.
+    shingles_in_all = comparison.sets.agg(F.sum("n_shingles")).first()[0] or 0
+    buckets = 1 + shingles_in_all * 5 * (100 - percent) // (100 + percent) // BUCKET_SIGNATURES
+    shared = stored(spark, _shared_signatures(docs, size, percent, buckets), "shared-signatures")
+
+    votes = shared.where("short_key > pivot").groupBy("short_key", "pivot").agg(F.count("*").alias("n"))
+    votes = votes.groupBy("short_key").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("pivot"))
+    short_key = F.col("set_key").bitwiseAND(F.lit(_SHORT_KEY))
+    name = lambda short, key: comparison.sets.select(short_key.alias(short), F.col("set_key").alias(key))
+    named = votes.join(name("short_key", "x"), "short_key").join(name("pivot", "y"), "pivot")
+    pairs = stored(spark, named.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")), "pivot-pairs")
     links = comparison.links(pairs)
     found = connected_components(spark, links).select(F.col("node").alias("set_key"), "component")
 
-    rest = shared.drop("pivot").join(found, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    same = Window.partitionBy("signature")
+    nodes = comparison.sets.select("set_key", "n_shingles", short_key.alias("short_key")).join(found, "set_key", "left")
+    rest = shared.drop("pivot").join(nodes.withColumn("component", F.coalesce("component", "set_key")), "short_key").drop("short_key")
     rest = rest.withColumns({
         "low": F.min("component").over(same), "high": F.max("component").over(same),
         "n": F.count("*").over(same), "total": F.sum("n_shingles").over(same),
+        "members": F.bit_xor(F.xxhash64("set_key")).over(same),
     })
-    rest = stored(spark, rest.where("low < high").drop("low", "high"), "open-groups")
+    # Near copies share many signatures: groups of the same sets are compared once.
+    rest = rest.where("low < high").drop("low", "high", "signature", "n_shingles").withColumnRenamed("members", "signature").distinct()
+    rest = stored(spark, rest, "open-groups")
     few = rest.where(F.col("n") <= SMALL_GROUP)
     left = few.select("signature", F.col("set_key").alias("a"), F.col("component").alias("ca"))
     right = few.select("signature", F.col("set_key").alias("b"), F.col("component").alias("cb"))
     more = left.join(right, "signature").where("a < b and ca <> cb").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
 
     many = rest.where(F.col("n") > SMALL_GROUP)
-    blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
+    blocks = F.ceil(F.greatest(F.col("total") / BLOCK_SHINGLES, F.col("n") / BLOCK_SETS)).cast("int")
     many = many.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     many = many.select("signature", "set_key", "component", "own", others.alias("other"))
     many = many.select("signature", "set_key", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     many = many.join(comparison.sets.select("set_key", "bins"), "set_key").groupBy("signature", "i", "j").applyInArrow(
-        lambda table: _likely_members(table, percent), "signature long, i int, j int, set_key long"
+        lambda table: _likely_members(table, percent), "members long, set_key long"
     )
-    many = stored(spark, many, "likely-members")
+    many = stored(spark, many.distinct(), "likely-members")
     texts = comparison.texts(many.select("set_key").distinct())
-    in_blocks = many.join(texts, "set_key").groupBy("signature", "i", "j").applyInArrow(
+    in_blocks = many.join(texts, "set_key").groupBy("members").applyInArrow(
         lambda table: _link_block(table, size, percent), "a long, b long"
     )
     return connected_components(spark, links.union(comparison.links(more)).union(in_blocks))

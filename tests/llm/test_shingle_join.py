@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from gridhouse.llm import shingle_join
 from gridhouse.llm.shingle_join import keep_one_of_each_group, similar_documents
 from tests.llm.conftest import prose
 
@@ -50,6 +51,23 @@ def test_groups_equal_all_pairs(spark, documents, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, size, percent)
 
 
+def test_large_groups_are_compared_in_small_blocks(spark, documents, monkeypatch):
+    tables = {}
+    keep = lambda spark, df, name: tables.setdefault(name, shingle_join_stored(spark, df, name))
+    shingle_join_stored = shingle_join.stored
+    monkeypatch.setattr(shingle_join, "stored", keep)
+    monkeypatch.setattr(shingle_join, "SMALL_GROUP", 2)
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 3)
+    # Texts with one long passage in common, but too different to be linked, and a near copy of each.
+    passage = prose(1, 60)
+    rows = [(2 * k + j, " ".join(passage + prose(10 + k, 40) + ["end"] * j)) for k in range(12) for j in range(2)]
+    found = similar_documents(spark, documents(rows), 4, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, 4, 85)
+    groups = tables["open-groups"].groupBy("signature").agg({"set_key": "collect_set"}).collect()
+    members = [frozenset(r[1]) for r in groups]
+    assert len(members) == len(set(members)) > 0
+
+
 def test_keeps_the_first_of_each_group(spark, documents):
     text = " ".join(prose(1, 50))
     rows = [(5, text), (3, text + " more"), (9, None), (10, ""), (None, "alone in the world"), (7, text)]
